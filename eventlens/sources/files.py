@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlens.sources.workbooks import read_workbooks
+
 # Text forms that survive a CSV round trip without losing microseconds.
 NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 LTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 CSV_OPTIONS = {
     "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "multiLine": "true",
     "timestampNTZFormat": NTZ_FORMAT,
@@ -26,9 +30,15 @@ CSV_OPTIONS = {
 }
 
 
+# Reading: a bare empty field is NULL, a quoted empty field ("") is the empty
+# string; the NUL character stands for "no text means NULL" so that the
+# default rule (empty text is NULL) does not swallow quoted empty strings.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None) -> DataFrame:
     """CSV with a header row; types from ``schema``, or inferred without one."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
@@ -95,3 +105,43 @@ def publish_dataset(df: DataFrame, root: str, name: str) -> str:
 def extension_of(path: str) -> str:
     """Last extension of a path, lower case, without the dot."""
     return os.path.splitext(path.rstrip("/"))[1].lower().lstrip(".")
+
+
+CSV_EXTENSIONS = {"csv"}
+WORKBOOK_EXTENSIONS = {"xlsx"}
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Data files under ``folder`` (hidden and marker files excluded); only paths reach the driver."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return sorted(r.path for r in listing.select("path").collect())
+
+
+def read_by_extension(spark: SparkSession, paths: str | Sequence[str], schema: str) -> DataFrame:
+    """Read every file with the reader its last extension names (case ignored).
+
+    ``paths`` is a folder or a list of files.  CSV files are read with a header
+    row, workbooks from their first sheet; any other extension is an error
+    raised before anything is read.
+    """
+    files = list_files(spark, paths) if isinstance(paths, str) else list(paths)
+    groups: dict[str, list[str]] = {}
+    for f in files:
+        ext = extension_of(f)
+        if ext in CSV_EXTENSIONS:
+            groups.setdefault("csv", []).append(f)
+        elif ext in WORKBOOK_EXTENSIONS:
+            groups.setdefault("xlsx", []).append(f)
+        else:
+            raise ValueError(f"unsupported file type: {f}")
+    parts = []
+    if "csv" in groups:
+        parts.append(read_csv(spark, groups["csv"], schema))
+    if "xlsx" in groups:
+        parts.append(read_workbooks(spark, groups["xlsx"], schema))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
