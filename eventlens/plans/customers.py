@@ -47,8 +47,8 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event id (rows sharing an id are copies)."""
-    return events.dropDuplicates(["id"])
+    """One row per event (rows sharing an id are whole copies, so a hash ``distinct`` is exact)."""
+    return events.distinct()
 
 
 def extract_events(
@@ -131,9 +131,16 @@ def _guarded(value, repeated):
 
 
 def item_lines(events: DataFrame) -> DataFrame:
-    """One wide row per item event: price, quantity, net amount, product group and discount."""
-    bags = parsed_bags(distinct_events(events.where(F.col("event_name") == ITEM_EVENT)))
-    rep = has_repeated(F.col("skeys")) | has_repeated(F.col("nkeys"))
+    """One wide row per item event: price, quantity, net amount, product group and discount.
+
+    Bags are parsed and the few needed values extracted first; copies of an
+    event then collapse with a hash ``distinct`` over those narrow rows, so
+    the shuffle carries numbers, not the raw bag texts.
+    """
+    bags = parsed_bags(events.where(F.col("event_name") == ITEM_EVENT)).withColumn(
+        "_rep", has_repeated(F.col("skeys")) | has_repeated(F.col("nkeys"))
+    )
+    rep = F.col("_rep")
 
     def s(key):
         return _guarded(lookup(F.col("skeys"), F.col("svals"), key), rep)
@@ -151,14 +158,16 @@ def item_lines(events: DataFrame) -> DataFrame:
         n("properties.gia_ban").alias("unit_price"),
         n("properties.so_luong").alias("quantity"),
         n("properties.t_tien_sau_ck").alias("net_amount"),
-    )
+    ).distinct()
     return lines.withColumn("line_discount", line_discount("unit_price", "quantity", "net_amount"))
 
 
 def events_to_orders(events: DataFrame) -> DataFrame:
     """One row per order event: customer, time, order code, total and discount."""
-    bags = parsed_bags(distinct_events(events.where(F.col("event_name") == ORDER_EVENT)))
-    rep = has_repeated(F.col("skeys")) | has_repeated(F.col("nkeys"))
+    bags = parsed_bags(events.where(F.col("event_name") == ORDER_EVENT)).withColumn(
+        "_rep", has_repeated(F.col("skeys")) | has_repeated(F.col("nkeys"))
+    )
+    rep = F.col("_rep")
     return bags.select(
         _guarded(F.col("id"), rep).alias("id"),
         "anonymous_id",
@@ -170,7 +179,7 @@ def events_to_orders(events: DataFrame) -> DataFrame:
         _guarded(lookup(F.col("nkeys"), F.col("nvals"), "properties.discount_value").try_cast(MONEY), rep).alias(
             "discount_value"
         ),
-    )
+    ).distinct()
 
 
 def _money_sum(c: str):
@@ -184,15 +193,17 @@ def customer_discounts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return by_order.join(by_line, "anonymous_id", "full")
 
 
-def latest_order_time(orders: DataFrame):
-    """The latest order time, a scalar used as the default reference date."""
-    return orders.agg(F.max("at")).first()[0]
+def latest_order_time(events: DataFrame):
+    """The latest order-event time of a raw log, the default reference date.
+
+    Copies do not change a maximum, so this reads only two pruned columns of
+    the log and parses nothing.
+    """
+    return events.where(F.col("event_name") == ORDER_EVENT).agg(F.max("at")).first()[0]
 
 
-def customer_features(orders: DataFrame, lines: DataFrame, as_of=None) -> DataFrame:
+def customer_features(orders: DataFrame, lines: DataFrame, as_of) -> DataFrame:
     """Recency, frequency, monetary and item discount per customer with both kinds of event."""
-    if as_of is None:
-        as_of = latest_order_time(orders)
     ref = F.lit(as_of).cast("timestamp_ntz")
     by_order = orders.groupBy("anonymous_id").agg(
         F.max("at").alias("last_order_at"),
@@ -277,6 +288,8 @@ def customer_discounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfmd_features(events: DataFrame, as_of=None) -> DataFrame:
     """Customer features of a raw event log (qualifying customers only)."""
+    if as_of is None:
+        as_of = latest_order_time(events)
     return customer_features(events_to_orders(events), item_lines(events), as_of)
 
 
@@ -293,6 +306,8 @@ def flagged_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfmd_without_flagged(events: DataFrame, codes: Sequence[str] = FLAGGED_GROUPS, as_of=None) -> DataFrame:
     lines = item_lines(events)
+    if as_of is None:
+        as_of = latest_order_time(events)
     features = customer_features(events_to_orders(events), lines, as_of)
     return features.join(flagged_customers(lines, codes).select("anonymous_id"), "anonymous_id", "left_anti")
 
