@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.dates import ISO_ZULU, parse_timestamp
 from eventlens.functions.text import extract_matches, url_host
+from eventlens.operators.reshape import union_distinct
 from eventlens.operators.windows import running_total, top_k
 from eventlens.session import shared_path
 from eventlens.sources.catalog import save_bucketed
@@ -153,6 +154,26 @@ def active_users(
     )
 
 
+def active_answerer_ids(
+    questions: DataFrame, answers: DataFrame, count: int = 50, score: int = 500, same_day: int = 5
+) -> DataFrame:
+    """Owner ids active by any bound, as the distinct union of three single-bound id sets.
+
+    Same-day answers come from an inner join on the parent id and the date.
+    This three-pass form checks ``active_users``, which computes the same set
+    in one conditional aggregate and should be preferred on large tables.
+    """
+    known = answers.where(F.col("owner_user_id").isNotNull())
+    by_count = known.groupBy("owner_user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > count)
+    by_score = known.groupBy("owner_user_id").agg(F.sum("score").alias("s")).where(F.col("s") > score)
+    parents = questions.select(F.col("id").alias("parent_id"), F.col("creation_date").alias("_day"))
+    same = known.join(
+        parents, (known["parent_id"] == parents["parent_id"]) & (known["creation_date"] == parents["_day"]), "inner"
+    )
+    by_day = same.groupBy("owner_user_id").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > same_day)
+    return union_distinct([t.select("owner_user_id") for t in (by_count, by_score, by_day)])
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -185,6 +206,11 @@ def busy_threads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return busy_threads(questions, table)
 
 
+def active_answerer_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    questions = normalize_questions(read_questions(spark, data_dir))
+    return active_answerer_ids(questions, normalize_answers(read_answers(spark, data_dir)))
+
+
 def active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = normalize_questions(read_questions(spark, data_dir))
     return active_users(questions, normalize_answers(read_answers(spark, data_dir)))
@@ -255,3 +281,5 @@ agg AS (
   WHERE na.owner_user_id IS NOT NULL GROUP BY na.owner_user_id)
 SELECT * FROM agg WHERE answers > 50 OR total_score > 500 OR same_day_answers > 5
 """
+
+ACTIVE_ANSWERER_IDS_SQL = "SELECT owner_user_id FROM (" + ACTIVE_USERS_SQL + ")"

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import MONEY, line_discount, safe_ratio
 from eventlens.functions.text import LIST_ITEM, LIST_LITERAL, has_repeated, lookup, parse_list
+from eventlens.operators.reshape import pivot_properties
 from eventlens.operators.sampling import sample_entities
 from eventlens.session import read_table, shared_path
 from eventlens.sources.files import read_csv, write_csv
@@ -182,6 +183,36 @@ def events_to_orders(events: DataFrame) -> DataFrame:
     ).distinct()
 
 
+ORDER_STRING_KEYS = ("properties.order", "properties.channel", "properties.store")
+ORDER_NUMBER_KEYS = ("properties.total_value", "properties.discount_value")
+
+
+def order_properties_wide(events: DataFrame) -> DataFrame:
+    """Order events with one column per property, by pivoting the long property rows.
+
+    The string and numeric bags are pivoted separately on the event and
+    left-joined to the distinct order events; a key given twice in one bag
+    fails the query.  Shared columns equal ``events_to_orders``.
+    """
+    orders = events.where(F.col("event_name") == ORDER_EVENT)
+    ids = ["id", "anonymous_id", "at"]
+    base = orders.select(*ids).distinct()
+    long = properties_long(orders)
+    strings = pivot_properties(
+        long.where(F.col("bag") == "str"), ids, "prop_key", "str_value", ORDER_STRING_KEYS,
+        ["order_code", "channel", "store"],
+    )
+    numbers = pivot_properties(
+        long.where(F.col("bag") == "num"), ids, "prop_key", "num_value", ORDER_NUMBER_KEYS,
+        ["total_value", "discount_value"],
+    )
+    wide = base.join(strings, ids, "left").join(numbers, ids, "left")
+    return wide.select(
+        *ids, "order_code", "channel", "store",
+        F.col("total_value").cast(MONEY).alias("total_value"), F.col("discount_value").cast(MONEY).alias("discount_value"),
+    )
+
+
 def _money_sum(c: str):
     return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
 
@@ -316,6 +347,10 @@ def rfmd_without_flagged_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfmd_without_flagged(read_events(spark, data_dir))
 
 
+def order_properties_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_properties_wide(read_events(spark, data_dir))
+
+
 def property_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return property_coverage(read_table(spark, data_dir, "raw_events"))
 
@@ -399,6 +434,15 @@ ITEM_LINES_SQL = f"WITH {_DUCK_PARSED}\nSELECT * FROM lines"
 
 EVENTS_TO_ORDERS_SQL = f"WITH {_DUCK_PARSED}\nSELECT * FROM orders"
 
+ORDER_PROPERTIES_WIDE_SQL = f"""
+WITH {_DUCK_PARSED}
+SELECT id, anonymous_id, "at", {_duck_get('sk', 'sv', 'properties.order')} AS order_code,
+       {_duck_get('sk', 'sv', 'properties.channel')} AS channel, {_duck_get('sk', 'sv', 'properties.store')} AS store,
+       CAST(TRY_CAST({_duck_get('nk', 'nv', 'properties.total_value')} AS DOUBLE) AS DECIMAL(20,2)) AS total_value,
+       CAST(TRY_CAST({_duck_get('nk', 'nv', 'properties.discount_value')} AS DOUBLE) AS DECIMAL(20,2)) AS discount_value
+FROM parsed WHERE event_name = 'erp_order_completed'
+"""
+
 CUSTOMER_DISCOUNTS_SQL = f"""
 WITH {_DUCK_PARSED},
 od AS (SELECT anonymous_id, CAST(coalesce(sum(discount_value), 0) AS DECIMAL(20,2)) AS order_discount FROM orders GROUP BY 1),

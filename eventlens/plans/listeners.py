@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import parse_timestamp, seconds_between
+from eventlens.operators.reshape import crosstab
 from eventlens.operators.stats import approx_quantiles, box_stats, exact_quantiles
 from eventlens.operators.windows import pareto_cut, share_of_group
 from eventlens.session import read_table
@@ -79,6 +80,19 @@ def mix(cohort: DataFrame, levels: Sequence[str]) -> DataFrame:
     return grouped.withColumn("share_pct", share_of_group("minutes", ["gender_group"]))
 
 
+GENDER_GROUPS = ("female", "male", "Other")
+
+
+def category_gender_share(cohort: DataFrame) -> DataFrame:
+    """Category rows by gender-group columns: each group's percentage of its own minutes.
+
+    The wide layout of ``mix(cohort, ["category"])``; the group columns are
+    fixed, so the pivot needs no pass to discover them.  Missing cells are 0.
+    """
+    return crosstab(mix(cohort, ["category"]), "category", "gender_group", GENDER_GROUPS,
+                    F.first("share_pct"), fill=0.0)
+
+
 def subcategory_weights(listens: DataFrame) -> DataFrame:
     return listens.groupBy("sub_category").agg(F.sum("actual_minutes").alias("weight"))
 
@@ -221,6 +235,10 @@ def category_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(_cohort(spark, data_dir), ["category"])
 
 
+def category_gender_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_gender_share(_cohort(spark, data_dir))
+
+
 def subcategory_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(_cohort(spark, data_dir), ["category", "sub_category"])
 
@@ -291,6 +309,18 @@ m AS (SELECT gender_group, category, sum(actual_minutes) AS minutes FROM grouped
 SELECT gender_group, category, minutes, 100.0 * minutes / sum(minutes) OVER (PARTITION BY gender_group) AS share_pct FROM m
 """
 
+CATEGORY_GENDER_SHARE_SQL = f"""
+WITH {_COHORT},
+m AS (SELECT gender_group, category, sum(actual_minutes) AS minutes FROM grouped
+      WHERE gender_group IS NOT NULL GROUP BY gender_group, category),
+s AS (SELECT gender_group, category, 100.0 * minutes / sum(minutes) OVER (PARTITION BY gender_group) AS share_pct FROM m)
+SELECT category,
+       coalesce(max(CASE WHEN gender_group = 'female' THEN share_pct END), 0.0) AS female,
+       coalesce(max(CASE WHEN gender_group = 'male' THEN share_pct END), 0.0) AS male,
+       coalesce(max(CASE WHEN gender_group = 'Other' THEN share_pct END), 0.0) AS "Other"
+FROM s GROUP BY category
+"""
+
 SUBCATEGORY_MIX_SQL = f"""
 WITH {_COHORT},
 m AS (SELECT gender_group, category, sub_category, sum(actual_minutes) AS minutes FROM grouped
