@@ -33,9 +33,17 @@ def _first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
     return out
 
 
-def _later_duplicate(key: Column, eligible: Column, order: Sequence[Column]) -> Column:
-    """True for every eligible row but the first (in ``order``) of its key."""
-    rank = F.row_number().over(Window.partitionBy(key, eligible).orderBy(*order))
+def _later_duplicate(key: Column, eligible: Column, order: Sequence[Column], spread: Sequence[str]) -> Column:
+    """True for every eligible row but the first (in ``order``) of its key.
+
+    Rows that are not eligible (including every row with a NULL key) are
+    spread over windows by a hash of their own columns instead of sharing one
+    window, so a batch full of broken rows has no single hot window.
+    """
+    group = F.when(eligible, key.cast("string")).otherwise(
+        F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in spread]).cast("string"))
+    )
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return eligible & (rank > 1)
 
 
@@ -65,13 +73,19 @@ def validate_users(
 
     step1 = rows.withColumn("_ok12", ~F.coalesce(missing | bad_email, F.lit(True)))
     step2 = step1.withColumn(
-        "_dup_id", F.col("_ok12") & (id_taken | _later_duplicate(F.col("id"), F.col("_ok12"), order))
+        "_dup_id",
+        F.col("_ok12") & (id_taken | _later_duplicate(F.col("id"), F.col("_ok12"), order, ["id", "email", "password"])),
     )
     step3 = step2.withColumn("_ok123", F.col("_ok12") & ~F.col("_dup_id"))
     step4 = step3.withColumn(
         "_dup_email",
         F.col("_ok123")
-        & (email_taken | _later_duplicate(F.lower(F.col("email")), F.col("_ok123"), [*order, F.col("id").asc()])),
+        & (
+            email_taken
+            | _later_duplicate(
+                F.lower(F.col("email")), F.col("_ok123"), [*order, F.col("id").asc()], ["id", "email", "password"]
+            )
+        ),
     )
     reason = _first_failure(
         [
@@ -103,7 +117,7 @@ def validate_posts(batch: DataFrame, users: DataFrame, load_time: dt.datetime =
     order = [F.col("created_at").asc(), F.col("title").asc(), F.col("content").asc(), F.col("owner_id").asc(),
              F.col("published").asc()]
     staged = rows.withColumn("_ok12", ok12)
-    dup = _later_duplicate(F.col("id"), F.col("_ok12"), order)
+    dup = _later_duplicate(F.col("id"), F.col("_ok12"), order, ["id", "owner_id", "title", "content"])
     reason = _first_failure([("missing", missing), ("unknown_owner", unknown), ("duplicate_id", dup)])
     return staged.select(
         "id", "owner_id", "title", "content", "published", "created_at",
