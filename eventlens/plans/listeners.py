@@ -144,32 +144,36 @@ def journey_steps(listens: DataFrame, categories: Sequence[str] | None = None, m
     return steps.withColumn("gap_seconds", seconds_between("first_at", "next_at").cast("bigint"))
 
 
-def journey_nodes(steps: DataFrame) -> DataFrame:
+def journey_transitions(steps: DataFrame) -> DataFrame:
+    """Users and mean gap per (step, category, next category): one aggregate of the steps."""
+    return steps.groupBy("step", "category", "next_category").agg(
+        F.count(F.lit(1)).alias("users"), F.avg("gap_seconds").alias("mean_gap_seconds")
+    )
+
+
+def journey_nodes(transitions: DataFrame) -> DataFrame:
     """Every (step, category) at either end of a transition, numbered from 0.
 
-    The numbering window runs over the distinct node set, which is bounded by
-    steps times categories, not by the number of users.
+    Built from the aggregated transitions, so the numbering window runs over
+    the distinct node set, bounded by steps times categories, not by users.
     """
-    ends = steps.select("step", "category").union(
-        steps.select((F.col("step") + 1).cast("int").alias("step"), F.col("next_category").alias("category"))
+    ends = transitions.select("step", "category").union(
+        transitions.select((F.col("step") + 1).cast("int").alias("step"), F.col("next_category").alias("category"))
     ).distinct()
     return ends.select(
         (F.row_number().over(Window.orderBy("step", "category")) - 1).cast("int").alias("node_id"), "step", "category"
     )
 
 
-def journey_links(steps: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Users and mean gap for each transition, with source and target node ids."""
-    links = steps.groupBy("step", "category", "next_category").agg(
-        F.count(F.lit(1)).alias("users"), F.avg("gap_seconds").alias("mean_gap_seconds")
-    )
+def journey_links(transitions: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each transition with the node ids of its source and target."""
     src = nodes.select(F.col("node_id").alias("source"), "step", "category")
     dst = nodes.select(
         F.col("node_id").alias("target"),
         (F.col("step") - 1).cast("int").alias("step"),
         F.col("category").alias("next_category"),
     )
-    joined = links.join(src, ["step", "category"], "inner").join(dst, ["step", "next_category"], "inner")
+    joined = transitions.join(src, ["step", "category"], "inner").join(dst, ["step", "next_category"], "inner")
     return joined.select("source", "target", "step", "category", "next_category", "users", "mean_gap_seconds")
 
 
@@ -257,12 +261,12 @@ def journey_steps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def journey_nodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return journey_nodes(journey_steps(read_table(spark, data_dir, "listens")))
+    return journey_nodes(journey_transitions(journey_steps(read_table(spark, data_dir, "listens"))))
 
 
 def journey_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    steps = journey_steps(read_table(spark, data_dir, "listens"))
-    return journey_links(steps, journey_nodes(steps))
+    transitions = journey_transitions(journey_steps(read_table(spark, data_dir, "listens")))
+    return journey_links(transitions, journey_nodes(transitions))
 
 
 def listen_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
