@@ -16,8 +16,8 @@ from eventlens.functions.numbers import col_of
 # One item of a Python-style list literal: a quoted string, a bare None or nan
 # token, or a number.
 LIST_ITEM = (
-    r"'(?:[^'\\]|\\.)*'"
-    r'|"(?:[^"\\]|\\.)*"'
+    r"'[^'\\]*(?:\\.[^'\\]*)*'"
+    r'|"[^"\\]*(?:\\.[^"\\]*)*"'
     r"|None|nan"
     r"|[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
 )

@@ -1,19 +1,23 @@
-"""Descriptive statistics as single aggregates.
-
-Exact quantiles use Spark's ``percentile`` (linear interpolation between the
-closest ranks).  It keeps one counter per distinct value of each group, so it
-suits measures with a bounded value domain; ``approx_quantiles`` is the
-bounded-memory sketch (``percentile_approx``) for unbounded ones.  Every
-statistic of several columns is computed in one pass and then unpivoted.
+"""Descriptive statistics: quantiles, box statistics, profiles, correlations, histograms.
+
+Exact quantiles (linear interpolation between the closest ranks) are found
+by rank, without holding a group's values in one task: values are counted
+(partial aggregation), range-partitioned on (group, value), each partition's
+per-group totals are prefixed over a small table, and every value learns the
+global rank interval it covers.  Only the values at the wanted ranks are
+kept.  ``approx_quantiles`` is the one-pass sketch (``percentile_approx``).
+Every other statistic of several columns is one aggregate, then unpivoted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.session import cut_lineage
+
 
 def _quantile_rows(values: Column, probs: Sequence[float]) -> Column:
     """``inline`` generator of (prob, value) pairs from an array of results."""
@@ -23,10 +27,75 @@ def _quantile_rows(values: Column, probs: Sequence[float]) -> Column:
     )
 
 
+# Above this many distinct (group, value) pairs, quantiles are found by rank
+# instead of by one in-memory aggregate per group.
+IN_MEMORY_DISTINCT_VALUES = 1_000_000
+
+
+def quantiles_by(
+    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+    in_memory_limit: int = IN_MEMORY_DISTINCT_VALUES,
+) -> DataFrame:
+    """Exact quantiles of non-NULL ``value`` per group: columns ``by..., prob, value``.
+
+    Groups without values are absent.  Values are first reduced to
+    (group, value, count) rows.  When that table is checked to hold at most
+    ``in_memory_limit`` rows, one ``percentile`` aggregate per group weighs
+    the values by their counts (memory bounded by the checked size).
+    Otherwise the table is range partitioned and materialised once, and each
+    value learns its global rank interval from a small prefix table of
+    per-(partition, group) totals.
+    """
+    keys = list(by)
+    spark = df.sparkSession
+    counts = (
+        df.select(*keys, F.col(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*keys, "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    if counts.count() <= in_memory_limit:
+        probs_arr = F.array(*[F.lit(float(p)) for p in probs])
+        per_group = counts.groupBy(*keys).agg(F.percentile("_v", probs_arr, F.col("_c")).alias("_q"))
+        return per_group.select(*keys, _quantile_rows(F.col("_q"), probs))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(counts.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()))
+    totals = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_t"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", *keys,
+        F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"),
+        F.sum("_t").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    within = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    located = ranged.withColumn("_cum", F.sum("_c").over(within)).join(offsets, ["_pid", *keys], "inner")
+    end = F.col("_off") + F.col("_cum")
+    start = end - F.col("_c")
+    targets = []
+    for p in probs:
+        pos = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
+        lo, hi = F.floor(pos), F.ceil(pos)
+        for side, rank in ((0, lo), (1, hi)):
+            targets.append(
+                F.struct(F.lit(float(p)).alias("prob"), F.lit(side).alias("side"), rank.alias("r"), (pos - lo).alias("frac"))
+            )
+    hits = F.filter(F.array(*targets), lambda t: (t["r"] >= start) & (t["r"] < end))
+    picked = located.select(*keys, "_v", F.explode(hits).alias("t"))
+    ends = picked.groupBy(*keys, F.col("t.prob").alias("prob")).agg(
+        F.max(F.when(F.col("t.side") == 0, F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("t.side") == 1, F.col("_v"))).alias("_hi"),
+        F.max("t.frac").alias("_frac"),
+    )
+    return ends.select(
+        *keys, "prob", (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("value")
+    )
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
     """One row per prob: exact quantile of non-NULL values (NULL when there are none)."""
-    agg = df.agg(F.percentile(F.col(col).cast("double"), F.array(*[F.lit(float(p)) for p in probs])).alias("_q"))
-    return agg.select(_quantile_rows(F.col("_q"), probs))
+    found = quantiles_by(df, col, probs)
+    wanted = df.sparkSession.createDataFrame([(float(p),) for p in probs], "prob double")
+    return wanted.join(found, "prob", "left").select("prob", "value")
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 10000) -> DataFrame:
@@ -45,17 +114,11 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     conditional aggregate.
     """
     present = df.where(F.col(value).isNotNull())
-    quart = present.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.percentile(F.col(value).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+    sizes = present.groupBy(*by).agg(F.count(F.lit(1)).alias("count"))
+    q = quantiles_by(present, value, [0.25, 0.5, 0.75], by).groupBy(*by).agg(
+        *[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(n) for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
     )
-    quart = quart.select(
-        *by,
-        "count",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    ).withColumns(
+    quart = sizes.join(q, list(by), "inner").withColumns(
         {
             "_lo": F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1")),
             "_hi": F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")),
@@ -81,11 +144,16 @@ def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),
         ]
     wide = df.agg(*aggs)
     types = dict(df.dtypes)
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols
+    ])))
+    quarts = quantiles_by(stacked, "x", [0.25, 0.5, 0.75], ["feature"]).groupBy("feature").agg(
+        *[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(n) for p, n in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
+    )
     rows = [
         F.struct(
             F.lit(c).alias("feature"),
@@ -94,14 +162,13 @@ def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.col(f"{c}__mean").alias("mean"),
             F.col(f"{c}__std").alias("std"),
             F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("p25"),
-            F.col(f"{c}__q")[1].alias("p50"),
-            F.col(f"{c}__q")[2].alias("p75"),
             F.col(f"{c}__max").alias("max"),
         )
         for c in cols
     ]
-    return wide.select(F.inline(F.array(*rows)))
+    base = wide.select(F.inline(F.array(*rows)))
+    out = base.join(quarts, "feature", "left")
+    return out.select("feature", "data_type", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

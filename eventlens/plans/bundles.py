@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.mining import association_rules, frequent_itemsets, rule_item_pairs
+from eventlens.operators.stats import exact_quantiles
 from eventlens.session import read_table
 
 
@@ -21,19 +22,17 @@ def item_selection(
     """Items whose mean measure is at least its ``mean_q`` quantile across items and whose
     row count is below its ``count_q`` quantile.
 
-    The two thresholds are exact quantiles over the per-item table (one row
-    per item) and reach the driver as two scalars.
+    The two thresholds are exact quantiles over the per-item table and reach
+    the driver as two scalars.
     """
     per_item = listens.groupBy(item).agg(
         F.avg(measure).alias("mean_minutes"), F.count(F.lit(1)).alias("listens")
     ).where(F.col("mean_minutes").isNotNull())
-    limits = per_item.agg(
-        F.percentile("mean_minutes", F.lit(mean_q)).alias("m"),
-        F.percentile(F.col("listens").cast("double"), F.lit(count_q)).alias("c"),
-    ).first()
-    if limits["m"] is None:
+    m = exact_quantiles(per_item, "mean_minutes", [mean_q]).first()["value"]
+    c = exact_quantiles(per_item, "listens", [count_q]).first()["value"]
+    if m is None:
         return per_item
-    return per_item.where((F.col("mean_minutes") >= F.lit(limits["m"])) & (F.col("listens") < F.lit(limits["c"])))
+    return per_item.where((F.col("mean_minutes") >= F.lit(m)) & (F.col("listens") < F.lit(c)))
 
 
 def build_baskets(listens: DataFrame, selected: DataFrame, basket: str = "user_id", item: str = "playlist_id") -> DataFrame:

@@ -22,7 +22,7 @@ from eventlens.functions.numbers import MONEY, line_discount, safe_ratio
 from eventlens.functions.text import LIST_ITEM, LIST_LITERAL, has_repeated, lookup, parse_list
 from eventlens.operators.reshape import pivot_properties
 from eventlens.operators.sampling import sample_entities
-from eventlens.session import read_table, shared_path
+from eventlens.session import read_table, shared_path, spread_for_cpu
 from eventlens.sources.files import read_csv, write_csv
 
 ORDER_EVENT = "erp_order_completed"
@@ -78,7 +78,7 @@ def qualified_customers(events: DataFrame, names: Sequence[str] = (ORDER_EVENT,
 
 def parsed_bags(events: DataFrame) -> DataFrame:
     """Adds ``skeys, svals, nkeys, nvals`` arrays parsed from the four bag texts."""
-    return events.withColumns(
+    return spread_for_cpu(events).withColumns(
         {
             "skeys": parse_list("str_properties_keys"),
             "svals": parse_list("str_properties_vals"),

@@ -63,13 +63,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and continue from it.
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over all cores before CPU-heavy per-row work.
+
+    A small or unsplittable file (one Parquet row group) arrives as one or two
+    partitions; its rows are then redistributed round-robin to the default
+    parallelism.  Inputs that already have at least that many partitions,
+    as any large table does, are returned unchanged, so no shuffle is added
+    at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and continue from it.
 
-    Used by iterative jobs (model fits over many parameters) so that a lost
-    executor re-reads checkpointed files instead of replaying the whole plan.
+    Used by jobs that pass over an intermediate result several times (model
+    fits, scaling statistics, rank-based quantiles): later passes and any
+    recomputation after a lost executor read these files instead of
+    replaying the plan.  Unlike an RDD checkpoint, the plan runs only once.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_path(spark, "checkpoints"))
-    return df.checkpoint(eager=True)
+    path = shared_path(df.sparkSession, "stages", name, unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

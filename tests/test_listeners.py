@@ -84,3 +84,15 @@ def test_approx_quantile_rank_error(spark, sf001):
         assert min(abs(r - target) for r in ranks) <= 0.01 * n
         assert prev is None or v >= prev
         prev = v
+
+
+def test_rank_method_equals_in_memory(spark, sf001):
+    from eventlens.operators.stats import quantiles_by
+
+    listens = spark.read.parquet(f"{sf001}/listens.parquet")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.99, 1.0]
+    a = sorted(map(tuple, quantiles_by(listens, "actual_minutes", probs, ["category"]).collect()))
+    b = sorted(map(tuple, quantiles_by(listens, "actual_minutes", probs, ["category"], in_memory_limit=0).collect()))
+    assert len(a) == len(b) and a
+    for x, y in zip(a, b):
+        assert x[:2] == y[:2] and abs(x[2] - y[2]) <= 1e-9 * max(1.0, abs(x[2]))
