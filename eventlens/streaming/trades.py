@@ -4,7 +4,8 @@ Messages are decoded by the same function in batch and in streaming.  The
 stateful aggregate is a 15-minute tumbling window on the message's own event
 time; without a watermark every late message still counts (state is kept for
 every window), with one the state of old windows is released and messages
-later than the watermark are dropped.
+older than the watermark are dropped (Spark judges a micro-batch's rows
+against the watermark of the batch before it).
 
 The sink is an update log: in update mode each micro-batch carries only the
 windows that changed, and ``foreachBatch`` writes them under their batch id

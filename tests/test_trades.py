@@ -75,3 +75,23 @@ def test_late_message_revises_window_after_restart(spark, tmp_path):
     out = run_window_totals(spark.readStream.schema(schema).parquet(src), f"{root}/table", f"{root}/ck")
     got = {r.window_start.strftime("%H:%M"): r.total_buy for r in out.collect()}
     assert got == {"10:00": 700, "19:00": 1}
+
+
+def test_watermark_drops_only_too_late_messages(spark, tmp_path):
+    from eventlens.streaming.trades import start_window_totals
+
+    src = str(tmp_path / "src")
+    root = shared_path(spark, "tests", "watermark", unique=True)
+    init_update_log(spark, f"{root}/table")
+    schema = None
+    # One file per micro-batch.  Late rows are judged against the watermark
+    # of the batch before, so the late message comes in the third file.
+    for i, rows in enumerate([[trade("12:00", "BUY", 1)], [trade("12:05", "BUY", 2)],
+                              [trade("10:05", "BUY", 7), trade("11:30", "BUY", 5)]]):
+        df = _msgs(spark, rows).selectExpr("topic", "partition", f"offset + {10 * i} AS offset", "timestamp", "key", "value")
+        df.coalesce(1).write.mode("append").parquet(src)
+        schema = df.schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+    start_window_totals(stream, f"{root}/table", f"{root}/ck", watermark="1 hour").awaitTermination()
+    got = {r.window_start.strftime("%H:%M"): r.total_buy for r in latest_rows(spark, f"{root}/table").collect()}
+    assert got == {"12:00": 3, "11:30": 5}
