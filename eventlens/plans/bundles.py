@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.mining import association_rules, frequent_itemsets, rule_item_pairs
-from eventlens.operators.stats import exact_quantiles
+from eventlens.operators.stats import quantiles_by
 from eventlens.session import read_table
 
 
@@ -22,14 +22,21 @@ def item_selection(
     """Items whose mean measure is at least its ``mean_q`` quantile across items and whose
     row count is below its ``count_q`` quantile.
 
-    The two thresholds are exact quantiles over the per-item table and reach
-    the driver as two scalars.
+    The two thresholds are exact quantiles over the per-item table, found in
+    one grouped quantile pass over both measures; they reach the driver as
+    two scalars.
     """
     per_item = listens.groupBy(item).agg(
         F.avg(measure).alias("mean_minutes"), F.count(F.lit(1)).alias("listens")
     ).where(F.col("mean_minutes").isNotNull())
-    m = exact_quantiles(per_item, "mean_minutes", [mean_q]).first()["value"]
-    c = exact_quantiles(per_item, "listens", [count_q]).first()["value"]
+    stacked = per_item.select(
+        F.inline(F.array(
+            F.struct(F.lit("m").alias("measure"), F.col("mean_minutes").cast("double").alias("x")),
+            F.struct(F.lit("c").alias("measure"), F.col("listens").cast("double").alias("x")),
+        ))
+    )
+    found = {(r["measure"], r["prob"]): r["value"] for r in quantiles_by(stacked, "x", [mean_q, count_q], ["measure"]).collect()}
+    m, c = found.get(("m", float(mean_q))), found.get(("c", float(count_q)))
     if m is None:
         return per_item
     return per_item.where((F.col("mean_minutes") >= F.lit(m)) & (F.col("listens") < F.lit(c)))
