@@ -224,8 +224,12 @@ def equal_width_bins(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame
     return out
 
 
-def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
-    """Row counts per bin pair for every pair of columns (x <= y by name, diagonal included)."""
+def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """Row counts per bin pair for every pair of columns (x <= y by name, diagonal included).
+
+    Bin edges come from the whole input; with ``by`` the counts are split per
+    group on those shared edges, so group distributions are comparable.
+    """
     binned = equal_width_bins(df, cols, bins)
     pairs = sorted((a, b) for a in cols for b in cols if a <= b)
     entries = F.array(
@@ -239,5 +243,5 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
             for a, b in pairs
         ]
     )
-    cells = binned.select(F.inline(entries)).where(F.col("bin_x").isNotNull() & F.col("bin_y").isNotNull())
-    return cells.groupBy("feature_x", "feature_y", "bin_x", "bin_y").agg(F.count(F.lit(1)).alias("rows"))
+    cells = binned.select(*by, F.inline(entries)).where(F.col("bin_x").isNotNull() & F.col("bin_y").isNotNull())
+    return cells.groupBy(*by, "feature_x", "feature_y", "bin_x", "bin_y").agg(F.count(F.lit(1)).alias("rows"))

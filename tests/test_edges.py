@@ -35,3 +35,13 @@ def test_one_value_quantiles(spark):
     for limit in (0, 10):
         got = sorted((r.prob, r.value) for r in quantiles_by(values, "v", [0.0, 0.5, 1.0], ["g"], in_memory_limit=limit).collect())
         assert got == [(0.0, 4.0), (0.5, 4.0), (1.0, 4.0)]
+
+
+def test_grouped_histogram_shares_edges(spark):
+    from eventlens.operators.stats import histogram
+
+    df = spark.createDataFrame([("a", 0.0), ("a", 10.0), ("b", 5.0), ("b", 10.0)], "g string, x double")
+    got = sorted((r.g, r.bin_x, r.rows) for r in histogram(df, ["x"], bins=2, by=["g"]).collect())
+    assert got == [("a", 1, 1), ("a", 2, 1), ("b", 2, 2)]
+    total = sorted((r.bin_x, r.rows) for r in histogram(df, ["x"], bins=2).collect())
+    assert total == [(1, 1), (2, 3)]
