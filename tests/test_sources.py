@@ -107,3 +107,14 @@ def test_bucketed_count_has_no_exchange_on_answers(spark, sf001):
     plan = out._jdf.queryExecution().executedPlan().toString()
     counted = [line for line in plan.splitlines() if "parent_id" in line and "Exchange" in line]
     assert not counted, plan
+
+
+def test_collection_export_round_trip(spark, sf001, tmp_path):
+    from eventlens.sources.files import read_collection, write_json
+
+    questions = community.read_questions(spark, sf001)
+    path = write_json(questions, str(tmp_path / "questions_export"))
+    back = read_collection(spark, community.QUESTIONS_SCHEMA, path=path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, questions.collect()))
+    normalized = community.normalize_questions(back)
+    assert normalized.where("owner_user_id IS NULL").count() == questions.where("owner_user_id = 'NA'").count()
