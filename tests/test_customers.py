@@ -39,7 +39,6 @@ def _events(spark, rows):
 
 
 def test_list_parsing_edge_cases(spark):
-    from pyspark.sql import functions as F
     from eventlens.functions.text import parse_list
 
     df = spark.createDataFrame(

@@ -3,11 +3,10 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.plans import community, trips
 from eventlens.sources.catalog import list_tables, save_managed_table
-from eventlens.sources.files import csv_to_parquet, read_by_extension, read_csv, read_delimited, write_csv
+from eventlens.sources.files import csv_to_parquet, read_by_extension, read_delimited, write_csv
 from eventlens.sources.workbooks import sheet_rows
 from tests.oracle import assert_same
 
