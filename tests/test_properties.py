@@ -79,3 +79,15 @@ def test_features_do_not_depend_on_partitioning(spark, sf001):
     a = sorted(map(tuple, rfmd_features(events).collect()))
     b = sorted(map(tuple, rfmd_features(events.repartition(13)).collect()))
     assert a == b
+
+
+@SLOW
+@given(st.integers(0, 400), st.sampled_from([0.0, 0.1, 0.25, 0.4, 0.5, 1.0]), st.integers(0, 5), st.integers(1, 9))
+def test_sampling_is_exact_and_partition_free(spark, n_keys, fraction, seed, parts):
+    from eventlens.operators.sampling import pick_keys, sample_size
+
+    df = spark.range(0, n_keys * 2).selectExpr(f"cast(id % {max(n_keys, 1)} as string) as k")
+    a = sorted(r.k for r in pick_keys(df, "k", fraction, seed).collect())
+    b = sorted(r.k for r in pick_keys(df.repartition(parts), "k", fraction, seed).collect())
+    assert a == b
+    assert len(a) == sample_size(fraction, len({r.k for r in df.collect()}))
