@@ -45,3 +45,14 @@ def test_grouped_histogram_shares_edges(spark):
     assert got == [("a", 1, 1), ("a", 2, 1), ("b", 2, 2)]
     total = sorted((r.bin_x, r.rows) for r in histogram(df, ["x"], bins=2).collect())
     assert total == [(1, 1), (2, 3)]
+
+
+def test_spreading_only_touches_narrow_inputs(spark):
+    from eventlens.session import spread_for_cpu
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_for_cpu(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = spread_for_cpu(narrow)
+    assert spread.rdd.getNumPartitions() == cores and spread.count() == 1000
