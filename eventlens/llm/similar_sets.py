@@ -20,6 +20,8 @@ from eventlens.session import cut_lineage, read_table
 MOST_MATCHES, CHECK_COST = 4, 50
 #: The most frequent shingles whose counts travel with the tasks (16 bytes each).
 COMMON = 100_000
+#: Numbers of 64 bits that hold the parity of a set's shingles.
+PARITY = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -91,8 +93,14 @@ def prefix_of(found: np.ndarray, common: np.ndarray, counts: np.ndarray, percent
     return found[order[: usual + matches - 1]], usual, matches
 
 
+def parity_of(found: np.ndarray) -> np.ndarray:
+    """For each of 64 * `PARITY` slots, whether an odd number of shingles falls into it, packed into bits."""
+    odd = np.bincount(found & (64 * PARITY - 1), minlength=64 * PARITY) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def shingle_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row of `docs` (id, text): `n_shingles`, a `digest` of the whole set, and the set's prefix."""
+    """Per row of `docs` (id, text): `n_shingles`, a `digest` and the `parity` of the whole set, and the set's prefix."""
     common, counts = common_shingles(docs, size)
     shared = docs.sparkSession.sparkContext.broadcast((common, counts))
 
@@ -105,13 +113,14 @@ def shingle_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     batch.column(0).slice(start, len(texts)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                    pa.array([parity_of(s) for s in sets], pa.list_(pa.int64())),
                     pa.array([prefix for prefix, _, _ in prefixes], pa.list_(pa.int64())),
                     pa.array([usual for _, usual, _ in prefixes], pa.int32()),
                     pa.array([matches for _, _, matches in prefixes], pa.int32()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest", "prefix", "usual", "matches"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest", "parity", "prefix", "usual", "matches"])
 
-    kinds = "id long, n_shingles long, digest binary, prefix array<long>, usual int, matches int"
+    kinds = "id long, n_shingles long, digest binary, parity array<long>, prefix array<long>, usual int, matches int"
     return docs.mapInArrow(signed, kinds)
 
 
@@ -133,13 +142,23 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -
                     rows = batch.slice(first, len(right)).filter(pa.array(alike))
                     yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1)], ["a", "b"])
 
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = cut_lineage(texts.join(ends, "id", "left_semi"), "texts")
     sides = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     sides = sides.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(checked, "a long, b long")
 
 
-def _near_size(left: Column, right: Column, percent: int) -> Column:
-    return 100 * F.least(left, right) >= percent * F.greatest(left, right)
+def _may_be_alike(left: str, right: str, percent: int) -> Column:
+    """Whether two sets can be `percent` alike, by their sizes and parities (columns `n` and `parity` of either side).
+
+    Slots of different parity hold at least one shingle each that only one of
+    the sets has, so they bound the number of such shingles from below.
+    """
+    n, parity = ([F.col(f"{side}.{name}") for side in (left, right)] for name in ("n", "parity"))
+    differ = sum(F.bit_count(F.get(parity[0], F.lit(i)).bitwiseXOR(F.get(parity[1], F.lit(i)))) for i in range(PARITY))
+    sizes = 100 * F.least(*n) >= percent * F.greatest(*n)
+    return sizes & ((100 + percent) * differ <= (100 - percent) * (n[0] + n[1]))
 
 
 def similar_groups(
@@ -148,7 +167,7 @@ def similar_groups(
     """Group documents by chains of texts whose shingle sets have a Jaccard similarity of `percent` / 100 or more.
 
     Documents with equal sets count as one.  An index of rare shingles finds
-    candidates, and whole texts decide.  First each document is compared with
+    candidates, parities of the sets rule most of them out, and whole texts decide.  First each document is compared with
     three leaders of every index entry, which joins most copies at a cost
     linear in their number; then only pairs between groups that still share
     entries are counted and compared, so no link between groups is missed.
@@ -164,39 +183,39 @@ def similar_groups(
     nodes = signed.join(classes, (signed["id"] == classes["node"]) & (signed["digest"] == classes["digest"]), "left_semi")
 
     entries = nodes.select(
-        F.col("id").alias("node"), "n_shingles", "usual", "matches", F.posexplode("prefix").alias("place", "shingle")
+        F.col("id").alias("node"), "usual", "matches", F.posexplode("prefix").alias("place", "shingle")
     ).withColumn("level", F.greatest(F.col("place") - F.col("usual") + 2, F.lit(1)))
-    entries = entries.select("shingle", "node", F.col("n_shingles").cast("int").alias("n"), "level", "matches")
+    entries = entries.select("shingle", "node", "level", "matches")
     leaders = entries.groupBy("shingle").agg(
         F.count("node").alias("nodes"), F.min("node").alias("low"), F.max("node").alias("high"),
         F.min(F.struct(F.xxhash64("node").alias("hash"), "node"))["node"].alias("any"),
     )
     shared = cut_lineage(entries.join(leaders.where("nodes > 1").drop("nodes"), "shingle"), "shared")
 
+    sets = nodes.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"), "parity").distinct()
     leading = F.explode(F.array_distinct(F.array("low", "high", "any")))
-    sizes = shared.select(F.col("node").alias("lead"), F.col("n").alias("lead_n")).distinct()
-    star = shared.select("node", "n", leading.alias("lead")).where("node != lead").distinct().join(sizes, "lead")
-    star = star.where(_near_size(F.col("n"), F.col("lead_n"), percent))
-    star = cut_lineage(star.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct(), "pairs")
-    involved = shared.select(F.col("node").alias("id")).distinct()
-    texts = cut_lineage(docs.join(involved, "id", "left_semi"), "texts")
-    links = cut_lineage(similar_pairs(star, texts, size, percent), "links")
+    star = shared.select("node", leading.alias("lead")).where("node != lead")
+    star = star.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
+    near = star.join(sets.alias("l"), F.col("a") == F.col("l.node")).join(sets.alias("r"), F.col("b") == F.col("r.node"))
+    star = cut_lineage(near.where(_may_be_alike("l", "r", percent)).select("a", "b"), "pairs")
+    links = cut_lineage(similar_pairs(star, docs, size, percent), "links")
 
     roots = connected_components(links)
     grouped = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    grouped = grouped.select("shingle", "node", "n", "level", "matches", "root")
+    grouped = grouped.select("shingle", "node", "level", "matches", "root")
     tops = grouped.groupBy("shingle", "root").count().groupBy("shingle")
     tops = tops.agg(F.max_by("root", F.struct("count", "root")).alias("top"), F.count("root").alias("roots"))
-    open_entries = cut_lineage(grouped.join(tops.where("roots > 1").drop("roots"), "shingle"), "open")
+    open_entries = grouped.join(tops.where("roots > 1").drop("roots"), "shingle").join(sets, "node")
+    open_entries = cut_lineage(open_entries, "open")
     left, right = open_entries.where("root != top").alias("l"), open_entries.alias("r")
     once = (F.col("r.root") == F.col("r.top")) | (F.col("l.node") < F.col("r.node"))
     level = F.greatest("l.level", "r.level") <= F.least("l.matches", "r.matches")
-    met = left.join(right, F.col("l.shingle") == F.col("r.shingle"))
-    met = met.where((F.col("l.root") != F.col("r.root")) & once & level & _near_size(F.col("l.n"), F.col("r.n"), percent))
+    apart = (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.root") != F.col("r.root")) & once & level
+    met = left.join(right, apart & _may_be_alike("l", "r", percent))
     met = met.groupBy(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
     met = met.agg(F.count("*").alias("found"), F.min(F.least("l.matches", "r.matches")).alias("needed"))
-    rest = met.where("found >= needed").select("a", "b").join(star, ["a", "b"], "left_anti")
-    links = links.unionByName(similar_pairs(rest, texts, size, percent))
+    rest = cut_lineage(met.where("found >= needed").select("a", "b").join(star, ["a", "b"], "left_anti"), "pairs")
+    links = links.unionByName(similar_pairs(rest, docs, size, percent))
 
     roots = connected_components(links)
     members = classes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component_id"))

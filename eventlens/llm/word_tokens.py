@@ -30,14 +30,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Cut a column of texts into runs of about `most_bytes`, each with its first row; NULLs become empty."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    """Cut a column of texts into runs of about `most_bytes`, each with its first row; NULLs become empty.
+
+    Each run is a copy whose data begin at 0, as some of Arrow's text
+    functions misread columns that begin later.
+    """
+    texts = pc.fill_null(pa.concat_arrays([texts]).cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
-        yield start, texts.slice(start, stop - start)
+        yield start, pa.concat_arrays([texts.slice(start, stop - start)])
         start = stop
 
 
