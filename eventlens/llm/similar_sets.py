@@ -20,8 +20,8 @@ from eventlens.session import cut_lineage, read_table
 MOST_MATCHES, CHECK_COST = 4, 50
 #: The most frequent shingles whose counts travel with the tasks (16 bytes each).
 COMMON = 100_000
-#: Numbers of 64 bits that hold the parity of a set's shingles.
-PARITY = 8
+#: Numbers of 64 bits that hold the parity of a set's shingles; sets of LARGE shingles or more also have a wide one.
+PARITY, WIDE, LARGE = 8, 128, 1000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -93,9 +93,9 @@ def prefix_of(found: np.ndarray, common: np.ndarray, counts: np.ndarray, percent
     return found[order[: usual + matches - 1]], usual, matches
 
 
-def parity_of(found: np.ndarray) -> np.ndarray:
-    """For each of 64 * `PARITY` slots, whether an odd number of shingles falls into it, packed into bits."""
-    odd = np.bincount(found & (64 * PARITY - 1), minlength=64 * PARITY) & 1
+def parity_of(found: np.ndarray, size: int) -> np.ndarray:
+    """For each of 64 * `size` slots, whether an odd number of shingles falls into it, packed into bits."""
+    odd = np.bincount(found & (64 * size - 1), minlength=64 * size) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -113,14 +113,15 @@ def shingle_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     batch.column(0).slice(start, len(texts)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([parity_of(s) for s in sets], pa.list_(pa.int64())),
+                    pa.array([parity_of(s, PARITY) for s in sets], pa.list_(pa.int64())),
+                    pa.array([parity_of(s, WIDE) if len(s) >= LARGE else None for s in sets], pa.list_(pa.int64())),
                     pa.array([prefix for prefix, _, _ in prefixes], pa.list_(pa.int64())),
                     pa.array([usual for _, usual, _ in prefixes], pa.int32()),
                     pa.array([matches for _, _, matches in prefixes], pa.int32()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest", "parity", "prefix", "usual", "matches"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest", "parity", "wide", "prefix", "usual", "matches"])
 
-    kinds = "id long, n_shingles long, digest binary, parity array<long>, prefix array<long>, usual int, matches int"
+    kinds = "id long, n_shingles long, digest binary, parity array<long>, wide array<long>, prefix array<long>, usual int, matches int"
     return docs.mapInArrow(signed, kinds)
 
 
@@ -142,7 +143,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -
                     rows = batch.slice(first, len(right)).filter(pa.array(alike))
                     yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1)], ["a", "b"])
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Written first, so that Spark knows its size and needn't shuffle all texts where few are compared.
+    ends = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
     texts = cut_lineage(texts.join(ends, "id", "left_semi"), "texts")
     sides = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     sides = sides.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -150,15 +152,18 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -
 
 
 def _may_be_alike(left: str, right: str, percent: int) -> Column:
-    """Whether two sets can be `percent` alike, by their sizes and parities (columns `n` and `parity` of either side).
+    """Whether two sets can be `percent` alike, by their sizes and parities (columns `n`, `parity` and `wide` of either side).
 
     Slots of different parity hold at least one shingle each that only one of
     the sets has, so they bound the number of such shingles from below.
     """
     n, parity = ([F.col(f"{side}.{name}") for side in (left, right)] for name in ("n", "parity"))
     differ = sum(F.bit_count(F.get(parity[0], F.lit(i)).bitwiseXOR(F.get(parity[1], F.lit(i)))) for i in range(PARITY))
+    most = (100 - percent) * (n[0] + n[1])
+    bits = F.zip_with(F.col(f"{left}.wide"), F.col(f"{right}.wide"), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    widely = F.coalesce(F.aggregate(bits, F.lit(0), lambda total, bit: total + bit), F.lit(0))
     sizes = 100 * F.least(*n) >= percent * F.greatest(*n)
-    return sizes & ((100 + percent) * differ <= (100 - percent) * (n[0] + n[1]))
+    return sizes & ((100 + percent) * differ <= most) & ((100 + percent) * widely <= most)
 
 
 def similar_groups(
@@ -192,7 +197,7 @@ def similar_groups(
     )
     shared = cut_lineage(entries.join(leaders.where("nodes > 1").drop("nodes"), "shingle"), "shared")
 
-    sets = nodes.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"), "parity").distinct()
+    sets = nodes.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"), "parity", "wide").distinct()
     leading = F.explode(F.array_distinct(F.array("low", "high", "any")))
     star = shared.select("node", leading.alias("lead")).where("node != lead")
     star = star.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
