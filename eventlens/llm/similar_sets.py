@@ -56,17 +56,17 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, sorted, with their document counts.
 
-    Every batch of documents reports those that it has several times, so rare
+    Every few megabytes of text report those that it has several times, so rare
     ones are missed and counts are slightly low.  They only decide in which
     order shingles are compared, never the result.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for _, texts in text_slices(batch.column(1)) for s in shingle_sets(texts, size)]
-            found, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= max(4, len(batch) // 1000)
-            yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(counts[often])], ["shingle", "n"])
+            for _, texts in text_slices(batch.column(1)):
+                found, counts = np.unique(np.concatenate(shingle_sets(texts, size)), return_counts=True)
+                often = counts >= 3
+                yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(counts[often])], ["shingle", "n"])
 
     rows = docs.mapInArrow(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     table = rows.orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow().sort_by("shingle")

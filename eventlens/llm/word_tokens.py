@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,12 +43,13 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tupl
         stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
         yield start, pa.concat_arrays([texts.slice(start, stop - start)])
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 class WordEncoder:
     """Ids of whole texts, equal to `encode(text, add_special_tokens=False)`; remembers up to `remembered` words."""
 
-    def __init__(self, definition: str, remembered: int = 1_000_000):
+    def __init__(self, definition: str, remembered: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
