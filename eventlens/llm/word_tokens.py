@@ -35,13 +35,14 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tupl
     Each run is a copy whose data begin at 0, as some of Arrow's text
     functions misread columns that begin later.
     """
-    texts = pc.fill_null(pa.concat_arrays([texts]).cast(pa.large_string()), "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes.astype(np.int64))
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
-        yield start, pa.concat_arrays([texts.slice(start, stop - start)])
+        part = pa.concat_arrays([texts.slice(start, stop - start)])
+        yield start, pc.fill_null(part.cast(pa.large_string()), "")
         start = stop
     pa.default_memory_pool().release_unused()
 
@@ -49,7 +50,7 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tupl
 class WordEncoder:
     """Ids of whole texts, equal to `encode(text, add_special_tokens=False)`; remembers up to `remembered` words."""
 
-    def __init__(self, definition: str, remembered: int = 700_000):
+    def __init__(self, definition: str, remembered: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
