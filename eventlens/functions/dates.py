@@ -16,14 +16,15 @@ ISO_ZULU = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 def parse_timestamp(text: Column | str, formats: Sequence[str] | str = ISO_SECONDS) -> Column:
     """Text to ``timestamp_ntz`` by the first format that parses; NULL otherwise.
 
-    The wall-clock value is kept as written: the intermediate session-zone
-    timestamp is cast straight back to a zone-less one.
+    The wall-clock value is kept as written, whatever the session's zone: the
+    text is read as UTC and counted from the epoch without a zone.
     """
     if isinstance(formats, str):
         formats = [formats]
-    parsed = [F.try_to_timestamp(col_of(text), F.lit(fmt)) for fmt in formats]
+    in_utc = F.concat(col_of(text), F.lit(" +00:00"))
+    parsed = [F.try_to_timestamp(in_utc, F.lit(f"{fmt} XXX")) for fmt in formats]
     first = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
-    return first.cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(first), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def parse_date(text: Column | str, fmt: str = ISO_ZULU) -> Column:

@@ -26,6 +26,10 @@ LIST_LITERAL = (
     r"^\s*\[\s*(?:(?:" + LIST_ITEM + r")\s*(?:,\s*(?:" + LIST_ITEM + r")\s*)*,?\s*)?\]\s*$"
 )
 
+# The same patterns for Java's matcher, which would otherwise keep a stack frame for every item of a long list.
+SPARK_ITEM = LIST_ITEM.replace(")*", ")*+")
+SPARK_LITERAL = LIST_LITERAL.replace(")*", ")*+")
+
 
 def parse_list(text: Column | str, element_type: str = "string") -> Column:
     """List-literal text such as ``['a', 'b']`` or ``[1.0, None]`` to an array.
@@ -35,7 +39,7 @@ def parse_list(text: Column | str, element_type: str = "string") -> Column:
     ``try_cast`` to ``element_type``.
     """
     t = col_of(text)
-    tokens = F.regexp_extract_all(t, F.lit("(" + LIST_ITEM + ")"), 1)
+    tokens = F.regexp_extract_all(t, F.lit("(" + SPARK_ITEM + ")"), 1)
 
     def item(tok: Column) -> Column:
         quoted = tok.startswith("'") | tok.startswith('"')
@@ -47,7 +51,7 @@ def parse_list(text: Column | str, element_type: str = "string") -> Column:
         return value if element_type == "string" else value.try_cast(element_type)
 
     empty = F.array().cast(f"array<{element_type}>")
-    return F.when(t.rlike(LIST_LITERAL), F.transform(tokens, item)).otherwise(empty)
+    return F.when(t.rlike(SPARK_LITERAL), F.transform(tokens, item)).otherwise(empty)
 
 
 def lookup(keys: Column, values: Column, key: str) -> Column:
@@ -109,3 +113,9 @@ FOLD_FROM, FOLD_TO = _fold_table()
 def fold_accents(text: Column | str) -> Column:
     """Vietnamese letters to ASCII, case kept; letters of other alphabets untouched."""
     return F.translate(col_of(text), FOLD_FROM, FOLD_TO)
+
+
+def json_object(text: Column, schema: str) -> Column:
+    """JSON text parsed by ``schema`` when it is one object and nothing else; NULL otherwise."""
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>")
+    return F.when(text.rlike(r"^\s*\{") & (F.size(found) == 1), F.get(found, F.lit(0)))

@@ -12,6 +12,8 @@ Every other statistic of several columns is one aggregate, then unpivoted.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,24 +29,15 @@ def _quantile_rows(values: Column, probs: Sequence[float]) -> Column:
     )
 
 
-# Above this many distinct (group, value) pairs, quantiles are found by rank
-# instead of by one in-memory aggregate per group.
-IN_MEMORY_DISTINCT_VALUES = 1_000_000
-
-
 def quantiles_by(
-    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-    in_memory_limit: int = IN_MEMORY_DISTINCT_VALUES,
+    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()
 ) -> DataFrame:
     """Exact quantiles of non-NULL ``value`` per group: columns ``by..., prob, value``.
 
-    Groups without values are absent.  Values are first reduced to
-    (group, value, count) rows.  When that table is checked to hold at most
-    ``in_memory_limit`` rows, one ``percentile`` aggregate per group weighs
-    the values by their counts (memory bounded by the checked size).
-    Otherwise the table is range partitioned and materialised once, and each
-    value learns its global rank interval from a small prefix table of
-    per-(partition, group) totals.
+    Groups without values are absent; NULL is a group like any other.  Values
+    are reduced to (group, value, count) rows, which are range partitioned and
+    stored once; each value then learns its global rank interval from a small
+    prefix table of per-(partition, group) totals.
     """
     keys = list(by)
     spark = df.sparkSession
@@ -54,10 +47,6 @@ def quantiles_by(
         .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    if counts.count() <= in_memory_limit:
-        probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-        per_group = counts.groupBy(*keys).agg(F.percentile("_v", probs_arr, F.col("_c")).alias("_q"))
-        return per_group.select(*keys, _quantile_rows(F.col("_q"), probs))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = cut_lineage(counts.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_t"))
@@ -68,7 +57,9 @@ def quantiles_by(
         F.sum("_t").over(Window.partitionBy(*keys)).alias("_n"),
     )
     within = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    located = ranged.withColumn("_cum", F.sum("_c").over(within)).join(offsets, ["_pid", *keys], "inner")
+    placed = ranged.withColumn("_cum", F.sum("_c").over(within)).alias("v")
+    same = [F.col(f"v.{c}").eqNullSafe(F.col(f"o.{c}")) for c in ("_pid", *keys)]
+    located = placed.join(offsets.alias("o"), reduce(and_, same)).select("v.*", "_off", "_n")
     end = F.col("_off") + F.col("_cum")
     start = end - F.col("_c")
     targets = []

@@ -36,7 +36,7 @@ LINK_PATTERN = r"https?://(?:[\p{L}\p{Nd}_.\-]|%[0-9A-Fa-f]{2})+"
 def owner_id(text: Column | str) -> Column:
     """Owner text to bigint: ``NA`` and anything not all digits become NULL."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def with_parsed_times(trips: DataFrame) -> DataFrame:
 def monthly_load(trips: DataFrame, target: str, month: str) -> DataFrame:
     """Write the trips picked up in ``month`` (``yyyy-MM``) into that partition only; return it."""
     parsed = with_parsed_times(trips).withColumn("month", month_label("tpep_pickup_datetime"))
-    load_month(parsed.where(F.col("month") == month), target)
+    load_month(parsed.where(F.col("month") == month), target, month)
     schema = ", ".join([*_parsed_schema(), "month string"])
     return trips.sparkSession.read.schema(schema).parquet(target).where(F.col("month") == month)
 

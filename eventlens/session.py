@@ -63,21 +63,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over all cores before CPU-heavy per-row work.
-
-    A small or unsplittable file (one Parquet row group) arrives as one or two
-    partitions; its rows are then redistributed round-robin to the default
-    parallelism.  Inputs that already have at least that many partitions,
-    as any large table does, are returned unchanged, so no shuffle is added
-    at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and continue from it.
 

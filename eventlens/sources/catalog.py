@@ -58,22 +58,22 @@ def save_bucketed(
 
 
 def register_external_table(spark: SparkSession, name: str, location: str, source: str = "parquet") -> DataFrame:
-    """Catalog table over existing files (no data is copied); re-registering refreshes it."""
+    """Catalog table over existing files (no data is copied).
+
+    An external table of that name is registered anew, which leaves its old
+    files alone; a managed one is refused, as dropping it would delete data.
+    """
     if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=location, source=source)
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table")
+        spark.sql(f"DROP TABLE {quote(name)}")
+    spark.catalog.createTable(name, path=location, source=source)
     return spark.table(name)
 
 
-def load_month(df: DataFrame, path: str, month_col: str = "month") -> None:
-    """Write rows into ``month``-partitioned Parquet, replacing only the months present."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(month_col)
-        .parquet(path)
-    )
+def load_month(df: DataFrame, path: str, month: str, month_col: str = "month") -> None:
+    """Replace one month of a month-partitioned Parquet table, also when there are no rows for it."""
+    df.drop(month_col).write.mode("overwrite").parquet(f"{path}/{month_col}={month}")
 
 
 def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:

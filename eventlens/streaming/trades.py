@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.dates import parse_timestamp
+from eventlens.functions.text import json_object
 
 TICKS_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp_ntz, key string, value string"
 TRADE_FIELDS = "CreatedTime string, Type string, Amount bigint, BrokerCode string"
@@ -62,8 +63,7 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, **options: str) ->
 
 def decode_trades(messages: DataFrame) -> DataFrame:
     """Typed trades with event time and separate buy and sell amounts (batch or stream)."""
-    doc = F.from_json(F.col("value"), TRADE_FIELDS)
-    trades = messages.select("offset", doc.alias("t"))
+    trades = messages.select("offset", json_object(F.col("value"), f"struct<{TRADE_FIELDS}>").alias("t"))
     amount = F.col("t.Amount")
     kind = F.col("t.Type")
     return trades.select(

@@ -1,3 +1,13 @@
+from pyspark.sql import functions as F
+
+
+from eventlens.functions.dates import parse_timestamp
+from eventlens.functions.html import parse_html
+from eventlens.functions.text import json_object, parse_list
+from eventlens.operators.stats import quantiles_by
+from eventlens.plans.community import owner_id
+from eventlens.plans.web import _links
+from eventlens.sources.catalog import load_month, register_external_table
 from eventlens.operators.clustering import silhouette_score
 from eventlens.operators.mining import association_rules, frequent_itemsets
 from eventlens.operators.stats import box_stats, exact_quantiles, quantiles_by
@@ -26,15 +36,14 @@ def test_empty_inputs_give_empty_outputs(spark):
     assert ls.journey_steps(listens).count() == 0
     values = spark.createDataFrame([], "g int, v double")
     assert box_stats(values, "v", ["g"]).count() == 0
-    assert quantiles_by(values, "v", [0.5], ["g"], in_memory_limit=0).count() == 0
+    assert quantiles_by(values, "v", [0.5], ["g"]).count() == 0
     assert [r.value for r in exact_quantiles(values, "v", [0.5]).collect()] == [None]
 
 
 def test_one_value_quantiles(spark):
     values = spark.createDataFrame([(1, 4.0), (1, 4.0)], "g int, v double")
-    for limit in (0, 10):
-        got = sorted((r.prob, r.value) for r in quantiles_by(values, "v", [0.0, 0.5, 1.0], ["g"], in_memory_limit=limit).collect())
-        assert got == [(0.0, 4.0), (0.5, 4.0), (1.0, 4.0)]
+    got = sorted((r.prob, r.value) for r in quantiles_by(values, "v", [0.0, 0.5, 1.0], ["g"]).collect())
+    assert got == [(0.0, 4.0), (0.5, 4.0), (1.0, 4.0)]
 
 
 def test_grouped_histogram_shares_edges(spark):
@@ -47,12 +56,57 @@ def test_grouped_histogram_shares_edges(spark):
     assert total == [(1, 1), (2, 3)]
 
 
-def test_spreading_only_touches_narrow_inputs(spark):
-    from eventlens.session import spread_for_cpu
+def test_long_lists_parse(spark):
+    items = ", ".join(f"'k{i}'" for i in range(10_000))
+    df = spark.createDataFrame([(f"[{items}]",)], "t string")
+    assert df.select(F.size(parse_list("t"))).first()[0] == 10_000
+
+
+def test_times_keep_their_wall_clock(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.createDataFrame([("2021-03-14 02:30:00",), ("2021-03-14 02:30",)], "t string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(parse_timestamp("t").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2021-03-14 02:30:00", None]
+
+
+def test_json_objects_stand_alone(spark):
+    texts = ['{"a": 1}', '{"a": 1} x', '{"a": 1}, {"a": 2}', '[{"a": 1}]', "null", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(json_object(F.col("t"), "struct<a: int>")["a"]).collect()]
+    assert got == [1, None, None, None, None, None]
+
+
+def test_all_digits_excludes_line_ends(spark):
+    df = spark.createDataFrame([("12",), ("12\n",), ("NA",)], "t string")
+    assert [r[0] for r in df.select(owner_id("t")).collect()] == [12, None, None]
+
+
+def test_a_malformed_link_has_no_target():
+    page = parse_html('<table><tr><td><a href="http://[bad">x</a></td><td><a href="/b">y</a></td></tr></table>')
+    assert [row[4] for row in _links("http://site.example/a", page)] == [None, "http://site.example/b"]
+
+
+def test_an_empty_month_replaces_the_old_one(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "2021-01")], "id int, month string")
+    path = str(tmp_path / "months")
+    load_month(rows, path, "2021-01")
+    load_month(rows.withColumn("month", F.lit("2021-02")), path, "2021-02")
+    load_month(rows.where("id > 1"), path, "2021-01")
+    table = spark.read.schema("id int, month string").parquet(path)
+    assert [tuple(r) for r in table.collect()] == [(1, "2021-02")]
+
+
+def test_null_is_a_group_of_quantiles(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, v double")
+    assert {tuple(r) for r in quantiles_by(df, "v", [0.5], ["g"]).collect()} == {(None, 0.5, 2.0), ("a", 0.5, 5.0)}
+
 
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_for_cpu(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_for_cpu(narrow)
-    assert spread.rdd.getNumPartitions() == cores and spread.count() == 1000
+def test_a_registered_table_follows_its_folder(spark, tmp_path):
+    for name, rows in (("old", 3), ("new", 7)):
+        spark.range(rows).write.parquet(str(tmp_path / name))
+        assert register_external_table(spark, "followed_folder", str(tmp_path / name)).count() == rows
+    spark.sql("DROP TABLE followed_folder")

@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from eventlens.operators.stats import approx_quantiles, exact_quantiles
+from eventlens.operators.stats import approx_quantiles, exact_quantiles, quantiles_by
 from eventlens.operators.windows import pareto_cut
 from eventlens.plans import listeners as ls
 from tests.oracle import assert_same
@@ -86,13 +86,12 @@ def test_approx_quantile_rank_error(spark, sf001):
         prev = v
 
 
-def test_rank_method_equals_in_memory(spark, sf001):
-    from eventlens.operators.stats import quantiles_by
-
-    listens = spark.read.parquet(f"{sf001}/listens.parquet")
-    probs = [0.0, 0.1, 0.25, 0.5, 0.99, 1.0]
-    a = sorted(map(tuple, quantiles_by(listens, "actual_minutes", probs, ["category"]).collect()))
-    b = sorted(map(tuple, quantiles_by(listens, "actual_minutes", probs, ["category"], in_memory_limit=0).collect()))
-    assert len(a) == len(b) and a
-    for x, y in zip(a, b):
-        assert x[:2] == y[:2] and abs(x[2] - y[2]) <= 1e-9 * max(1.0, abs(x[2]))
+def test_quantiles_match_interpolated_values(spark):
+    values = [float(v % 7) for v in range(50)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = {r.prob: r.value for r in quantiles_by(df, "v", [0.0, 0.25, 0.99, 1.0]).collect()}
+    ordered = sorted(values)
+    for prob, value in got.items():
+        low = int(prob * 49)
+        high = min(low + 1, 49)
+        assert abs(value - (ordered[low] + (prob * 49 - low) * (ordered[high] - ordered[low]))) < 1e-9
