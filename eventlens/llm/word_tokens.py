@@ -8,6 +8,7 @@ follows its vocabulary more than its length.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from array import array
 from collections.abc import Iterator
@@ -29,6 +30,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Spark keeps idle Python workers, and what they hold counts for the executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Cut a column of texts into runs of about `most_bytes`, each with its first row; NULLs become empty.
 
@@ -44,7 +53,7 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tupl
         part = pa.concat_arrays([texts.slice(start, stop - start)])
         yield start, pc.fill_null(part.cast(pa.large_string()), "")
         start = stop
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 class WordEncoder:
@@ -65,8 +74,8 @@ class WordEncoder:
         if len(known) + len(new) > self.remembered:
             known.clear()
             new = words
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
+        for at in range(0, len(new), 5_000):
+            some = new[at : at + 5_000]
             for word, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 known[word] = array("i", encoded.ids).tobytes()
         return [known[word] for word in words]
