@@ -4,7 +4,7 @@ The single-row rules of the service (required fields, e-mail shape, unique id
 and e-mail, existing owner, defaults) are applied to whole batches.  Every
 input row gets exactly one outcome: accepted, or rejected with the first rule
 it breaks.  Duplicates within a batch keep one row chosen by a total order
-(window per key; rows tied on the stated order fall back to the smallest id
+(a minimum per key; rows tied on the stated order fall back to the smallest id
 or owner), and clashes with rows already stored are anti/semi joins,
 so nothing is collected to the driver.  Tables are Parquet folders; a delete
 writes a new version of each table next to the old one.
@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.session import read_table, shared_path
@@ -33,18 +33,30 @@ def _first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
     return out
 
 
-def _later_duplicate(key: Column, eligible: Column, order: Sequence[Column], spread: Sequence[str]) -> Column:
-    """True for every eligible row but the first (in ``order``) of its key.
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """One row per group of whole copies, with their number in ``_copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
 
-    Rows that are not eligible (including every row with a NULL key) are
-    spread over windows by a hash of their own columns instead of sharing one
-    window, so a batch full of broken rows has no single hot window.
+
+def _flag_later(rows: DataFrame, flag: str, key: Column, eligible: Column, order: Sequence[str]) -> DataFrame:
+    """Add ``flag``: true for every eligible row but the first (in ``order``) of its key.
+
+    The first row is a minimum per key, which aggregates before its shuffle,
+    so rows that share a key need not meet in one task.
     """
-    group = F.when(eligible, key.cast("string")).otherwise(
-        F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in spread]).cast("string"))
-    )
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return eligible & (rank > 1)
+    key = F.struct(key)  # so that a missing key counts as one, too
+    first = rows.where(eligible).groupBy(key.alias("_key")).agg(F.min(F.struct(*order)).alias("_first"))
+    joined = rows.join(first, F.when(eligible, key) == F.col("_key"), "left")
+    later = eligible & (F.struct(*order) != F.col("_first"))
+    return joined.withColumn(flag, F.coalesce(later, F.lit(False))).drop("_key", "_first")
+
+
+def _each_copy(rows: DataFrame, reason: Column, eligible: Column) -> DataFrame:
+    """Expand copies again: the first has its ``reason``, further copies of an eligible row share its id."""
+    rows = rows.withColumn("_reason", reason).withColumn("_eligible", eligible)
+    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    repeated = F.col("_eligible") & (F.col("_copy") > 1)
+    return rows.withColumn("reason", F.when(repeated, F.lit("duplicate_id")).otherwise(F.col("_reason")))
 
 
 def validate_users(
@@ -59,7 +71,8 @@ def validate_users(
     )
     missing = F.col("id").isNull() | F.col("email").isNull() | F.col("password").isNull()
     bad_email = ~F.col("email").rlike(EMAIL_SHAPE)
-    order = [F.col("created_at").asc(), F.col("email").asc(), F.col("password").asc()]
+    order = ["created_at", "email", "password", "id"]
+    rows = _with_copies(rows)
 
     if existing is not None:
         ids = existing.select(F.col("id").alias("_eid")).distinct()
@@ -71,32 +84,20 @@ def validate_users(
     else:
         id_taken = email_taken = F.lit(False)
 
-    step1 = rows.withColumn("_ok12", ~F.coalesce(missing | bad_email, F.lit(True)))
-    step2 = step1.withColumn(
-        "_dup_id",
-        F.col("_ok12") & (id_taken | _later_duplicate(F.col("id"), F.col("_ok12"), order, ["id", "email", "password"])),
-    )
-    step3 = step2.withColumn("_ok123", F.col("_ok12") & ~F.col("_dup_id"))
-    step4 = step3.withColumn(
-        "_dup_email",
-        F.col("_ok123")
-        & (
-            email_taken
-            | _later_duplicate(
-                F.lower(F.col("email")), F.col("_ok123"), [*order, F.col("id").asc()], ["id", "email", "password"]
-            )
-        ),
-    )
+    rows = rows.withColumn("_valid", ~F.coalesce(missing | bad_email, F.lit(True)))
+    rows = _flag_later(rows, "_later_id", F.col("id"), F.col("_valid"), order)
+    rows = rows.withColumn("_dup_id", F.col("_valid") & (id_taken | F.col("_later_id")))
+    rows = _flag_later(rows, "_later_email", F.lower("email"), F.col("_valid") & ~F.col("_dup_id"), order)
     reason = _first_failure(
         [
             ("missing", missing),
             ("bad_email", F.coalesce(bad_email, F.lit(False))),
             ("duplicate_id", F.col("_dup_id")),
-            ("duplicate_email", F.col("_dup_email")),
+            ("duplicate_email", email_taken | F.col("_later_email")),
         ]
     )
-    return step4.select(
-        "id", "email", "password", "created_at", reason.isNull().alias("accepted"), reason.alias("reason")
+    return _each_copy(rows, reason, F.col("_valid")).select(
+        "id", "email", "password", "created_at", F.col("reason").isNull().alias("accepted"), "reason"
     )
 
 
@@ -113,15 +114,13 @@ def validate_posts(batch: DataFrame, users: DataFrame, load_time: dt.datetime =
     ).join(owners, F.col("owner_id") == F.col("_owner"), "left")
     missing = F.col("title").isNull() | F.col("content").isNull() | F.col("owner_id").isNull()
     unknown = F.col("_owner").isNull()
-    ok12 = ~missing & ~unknown
-    order = [F.col("created_at").asc(), F.col("title").asc(), F.col("content").asc(), F.col("owner_id").asc(),
-             F.col("published").asc()]
-    staged = rows.withColumn("_ok12", ok12)
-    dup = _later_duplicate(F.col("id"), F.col("_ok12"), order, ["id", "owner_id", "title", "content"])
-    reason = _first_failure([("missing", missing), ("unknown_owner", unknown), ("duplicate_id", dup)])
-    return staged.select(
+    rows = _with_copies(rows).withColumn("_valid", ~missing & ~unknown)
+    order = ["created_at", "title", "content", "owner_id", "published"]
+    rows = _flag_later(rows, "_later_id", F.col("id"), F.col("_valid"), order)
+    reason = _first_failure([("missing", missing), ("unknown_owner", unknown), ("duplicate_id", F.col("_later_id"))])
+    return _each_copy(rows, reason, F.col("_valid")).select(
         "id", "owner_id", "title", "content", "published", "created_at",
-        reason.isNull().alias("accepted"), reason.alias("reason"),
+        F.col("reason").isNull().alias("accepted"), "reason",
     )
 
 

@@ -93,6 +93,7 @@ def properties_long(events: DataFrame) -> DataFrame:
 
     Keys and values pair by position; the shorter list is padded with NULL.
     """
+    events = events.select("id", "anonymous_id", "event_name", "at", *PROPERTY_COLUMNS)
     bags = parsed_bags(distinct_events(events))
 
     def entries(bag: str, keys: str, vals: str, numeric: bool):
@@ -233,15 +234,21 @@ def latest_order_time(events: DataFrame):
     return events.where(F.col("event_name") == ORDER_EVENT).agg(F.max("at")).first()[0]
 
 
-def customer_features(orders: DataFrame, lines: DataFrame, as_of) -> DataFrame:
-    """Recency, frequency, monetary and item discount per customer with both kinds of event."""
+def customer_features(orders: DataFrame, lines: DataFrame, as_of, without_groups: Sequence[str] = ()) -> DataFrame:
+    """Recency, frequency, monetary and item discount per customer with both kinds of event.
+
+    Customers with a line in one of the product groups ``without_groups`` are left out.
+    """
     ref = F.lit(as_of).cast("timestamp_ntz")
     by_order = orders.groupBy("anonymous_id").agg(
         F.max("at").alias("last_order_at"),
         F.count(F.lit(1)).alias("frequency"),
         _money_sum("total_value").alias("monetary"),
     )
-    by_line = lines.groupBy("anonymous_id").agg(_money_sum("line_discount").alias("item_discount"))
+    flagged = F.count_if(F.col("product_group").isin(list(without_groups)))
+    by_line = lines.groupBy("anonymous_id").agg(
+        _money_sum("line_discount").alias("item_discount"), flagged.alias("flagged_lines")
+    ).where("flagged_lines = 0")
     both = by_order.join(by_line, "anonymous_id", "inner")
     days = F.floor(F.timestamp_diff("SECOND", F.col("last_order_at"), ref) / F.lit(86400)).cast("int")
     return both.select(
@@ -288,7 +295,7 @@ def extract_order_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order and item events of the default range, handed over as a CSV extract."""
     extract = extract_events(read_events(spark, data_dir))
     path = write_csv(extract, shared_path(spark, "extracts", "order_events", unique=True))
-    return read_csv(spark, path, RAW_EVENTS_SCHEMA)
+    return read_csv(spark, path, RAW_EVENTS_SCHEMA, multi_line=True)
 
 
 def sample_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,11 +343,9 @@ def flagged_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfmd_without_flagged(events: DataFrame, codes: Sequence[str] = FLAGGED_GROUPS, as_of=None) -> DataFrame:
-    lines = item_lines(events)
     if as_of is None:
         as_of = latest_order_time(events)
-    features = customer_features(events_to_orders(events), lines, as_of)
-    return features.join(flagged_customers(lines, codes).select("anonymous_id"), "anonymous_id", "left_anti")
+    return customer_features(events_to_orders(events), item_lines(events), as_of, codes)
 
 
 def rfmd_without_flagged_job(spark: SparkSession, data_dir: str) -> DataFrame:

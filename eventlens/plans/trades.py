@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.session import read_table, shared_path
-from eventlens.streaming.trades import decode_trades, read_topic_files, run_window_totals
+from eventlens.streaming.trades import decode_trades, read_topic_files, run_window_table, run_window_totals
 
 
 def decode_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_trades(read_table(spark, data_dir, "trade_ticks"))
 
 
-def _stream_totals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _stream_totals(spark: SparkSession, data_dir: str, name: str, run=run_window_totals) -> DataFrame:
     root = shared_path(spark, "streams", name, unique=True)
     messages = read_topic_files(spark, data_dir, file_glob="trade_ticks.parquet")
-    return run_window_totals(messages, f"{root}/table", f"{root}/checkpoint")
+    return run(messages, f"{root}/table", f"{root}/checkpoint")
 
 
 def trade_window_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def trade_window_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_windows_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same stream, upserting each micro-batch's changed windows into a table keyed by window."""
-    return _stream_totals(spark, data_dir, "trade_windows_upsert")
+    return _stream_totals(spark, data_dir, "trade_windows_upsert", run_window_table)
 
 
 _DECODED = """

@@ -40,15 +40,14 @@ def save_bucketed(
 ) -> DataFrame:
     """Hash-bucketed, bucket-sorted table on ``key``; returns the table read back.
 
-    Rows are repartitioned on the key first, so each bucket is written by its
-    own task instead of funnelling the data through one writer.
+    Every task writes its own file of each bucket, so the number of writers
+    follows the input rather than the number of buckets.
     """
     spark = df.sparkSession
     ensure_database(spark, database, location)
     name = f"{database}.{table}"
     (
-        df.repartition(buckets, key)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .format("parquet")
         .bucketBy(buckets, key)
         .sortBy(key)

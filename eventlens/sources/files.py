@@ -24,7 +24,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
-    "multiLine": "true",
     "timestampNTZFormat": NTZ_FORMAT,
     "timestampFormat": LTZ_FORMAT,
 }
@@ -36,9 +35,15 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None) -> DataFrame:
-    """CSV with a header row; types from ``schema``, or inferred without one."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+def read_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """CSV with a header row; types from ``schema``, or inferred without one.
+
+    ``multi_line`` is for quoted texts that hold line breaks; each file is then
+    read by one task, while files without them are split over many.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=multi_line)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
@@ -136,7 +141,7 @@ def read_by_extension(spark: SparkSession, paths: str | Sequence[str], schema: s
             raise ValueError(f"unsupported file type: {f}")
     parts = []
     if "csv" in groups:
-        parts.append(read_csv(spark, groups["csv"], schema))
+        parts.append(read_csv(spark, groups["csv"], schema, multi_line=True))
     if "xlsx" in groups:
         parts.append(read_workbooks(spark, groups["xlsx"], schema))
     if not parts:

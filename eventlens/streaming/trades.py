@@ -12,7 +12,8 @@ windows that changed, and ``foreachBatch`` writes them under their batch id
 with dynamic partition overwrite.  A replayed batch id rewrites its own
 partition with the same rows, so replays are idempotent, and the current table
 is the row from the highest batch id of each window (one partial aggregate).
-Offsets and state live in the checkpoint folder, so a restarted query resumes
+A second sink keeps one row per window instead: it rewrites the days that a
+micro-batch touches.  Offsets and state live in the checkpoint folder, so a restarted query resumes
 where it stopped.
 """
 
@@ -30,6 +31,7 @@ from eventlens.functions.text import json_object
 TICKS_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp_ntz, key string, value string"
 TRADE_FIELDS = "CreatedTime string, Type string, Amount bigint, BrokerCode string"
 TOTALS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, total_buy bigint, total_sell bigint"
+WINDOW_TABLE_SCHEMA = TOTALS_SCHEMA + ", batch_id bigint, day date"
 WINDOW = "15 minutes"
 
 
@@ -127,6 +129,64 @@ def latest_rows(spark: SparkSession, path: str, key: str = "window_start", schem
     return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in others])
 
 
+def init_window_table(spark: SparkSession, path: str) -> None:
+    """Create the folders of a window table and of its staged days where they are missing."""
+    empty = spark.createDataFrame([], WINDOW_TABLE_SCHEMA)
+    empty.write.mode("append").partitionBy("day").parquet(path)
+    empty.write.mode("append").parquet(staged_days(path))
+
+
+def staged_days(path: str) -> str:
+    return path.rstrip("/") + "_staged"
+
+
+def read_window_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(WINDOW_TABLE_SCHEMA).parquet(path)
+
+
+def window_table_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function keeping one row per window in a table partitioned by day.
+
+    Only the days that a batch touches are rewritten, from a staged copy.  An
+    older batch delivered again is ignored.  The latest one publishes its staged
+    copy again, which completes a rewrite that was cut short and otherwise
+    changes nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        table, staged = read_window_table(spark, path), read_window_table(spark, staged_days(path))
+        latest = table.agg(F.max("batch_id")).first()[0]
+        if latest is not None and batch_id < latest:
+            return
+        if staged.where(F.col("batch_id") == batch_id).isEmpty():
+            batch = batch.persist()
+            try:
+                new = batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "day": F.to_date("window_start")})
+                kept = table.join(new.select("day").distinct(), "day", "left_semi")
+                kept = kept.join(new.select("window_start"), "window_start", "left_anti")
+                # The windows of the touched days are few; their one file appears whole or not at all.
+                kept.unionByName(new).coalesce(1).write.mode("overwrite").parquet(staged_days(path))
+            finally:
+                batch.unpersist()
+        days = read_window_table(spark, staged_days(path))
+        days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+    return write
+
+
+def run_window_table(
+    messages: DataFrame, path: str, checkpoint: str, width: str = WINDOW, watermark: str | None = None
+) -> DataFrame:
+    """Process every available message into a table with one row per window; returns that table."""
+    spark = messages.sparkSession
+    init_window_table(spark, path)
+    totals = tumbling_totals(decode_trades(messages), width, watermark)
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer.foreachBatch(window_table_writer(path)).trigger(availableNow=True).start().awaitTermination()
+    return read_window_table(spark, path).drop("batch_id", "day")
+
+
 def start_window_totals(
     messages: DataFrame,
     sink_path: str,

@@ -1,10 +1,13 @@
-from pyspark.sql import functions as F
+import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
 from eventlens.functions.dates import parse_timestamp
 from eventlens.functions.html import parse_html
 from eventlens.functions.text import json_object, parse_list
 from eventlens.operators.stats import quantiles_by
+from eventlens.plans import accounts
 from eventlens.plans.community import owner_id
 from eventlens.plans.web import _links
 from eventlens.sources.catalog import load_month, register_external_table
@@ -13,6 +16,8 @@ from eventlens.operators.mining import association_rules, frequent_itemsets
 from eventlens.operators.stats import box_stats, exact_quantiles, quantiles_by
 from eventlens.operators.windows import pareto_cut
 from eventlens.plans import listeners as ls
+from eventlens.session import shared_path
+from eventlens.streaming import trades as trades_stream
 
 
 def test_single_cluster_silhouette_is_null(spark):
@@ -110,3 +115,47 @@ def test_a_registered_table_follows_its_folder(spark, tmp_path):
         spark.range(rows).write.parquet(str(tmp_path / name))
         assert register_external_table(spark, "followed_folder", str(tmp_path / name)).count() == rows
     spark.sql("DROP TABLE followed_folder")
+
+
+def test_html_is_read_as_browsers_do():
+    page = parse_html('<td><a href="/a">x<a href="/b">y</a></td>')
+    assert [(a.attrs["href"], a.parent.tag) for a in page.find_all("a")] == [("/a", "td"), ("/b", "td")]
+    page = parse_html('<div><table><tr><td></div><a href="/a">x</a></td><td>z</td></tr></table><p>after</p></div>')
+    assert page.find("a").parent.tag == "td" and page.find("p").parent.tag == "div"
+    assert parse_html("<div/><b>x</b>").find("b").parent.tag == "div"
+    assert parse_html("<svg><path/><g>x</g></svg>").find("g").parent.tag == "svg"
+
+
+@pytest.mark.parametrize("body", ["<![foo[x]]><b>y</b>", "<!x [<b>y</b>", "<b>y</b><", "<b a='>y</b>", "<?x<b>y</b>", "</ ><b>y</b>&#xFFFFFFFF;"])
+def test_broken_markup_is_no_error(body):
+    assert parse_html(body).tag == "#document"
+
+
+def test_window_table_keeps_one_row_per_window(spark):
+    path = shared_path(spark, "tests", "windows", unique=True)
+    trades_stream.init_window_table(spark, path)
+    write = trades_stream.window_table_writer(path)
+
+    def batch(*rows):
+        rows = [(dt.datetime(2024, 3, day, 10), dt.datetime(2024, 3, day, 10, 15), buy, 0) for day, buy in rows]
+        return spark.createDataFrame(rows, trades_stream.TOTALS_SCHEMA)
+
+    def table():
+        return sorted((r.window_start.day, r.total_buy) for r in trades_stream.read_window_table(spark, path).collect())
+
+    write(batch((1, 5), (2, 6)), 0)
+    write(batch((2, 9), (3, 1)), 1)
+    assert table() == [(1, 5), (2, 9), (3, 1)]
+    write(batch((1, 70), (2, 70)), 0)
+    write(batch((2, 70)), 1)
+    assert table() == [(1, 5), (2, 9), (3, 1)]
+
+
+def test_copies_and_shared_keys_of_sign_ups(spark):
+    at = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    rows = [(1, "a@x.org", "p", at)] * 3 + [(1, "b@x.org", "p", at), (2, "A@x.org", "q", at), (None, "c@x.org", "p", at)]
+    got = accounts.validate_users(spark.createDataFrame(rows, accounts.USERS_SCHEMA)).collect()
+    assert sorted((r.id or 0, r.email, r.reason or "") for r in got) == [
+        (0, "c@x.org", "missing"), (1, "a@x.org", "duplicate_email"), (1, "a@x.org", "duplicate_id"), (1, "a@x.org", "duplicate_id"),
+        (1, "b@x.org", "duplicate_id"), (2, "A@x.org", ""),
+    ]
