@@ -25,8 +25,9 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def keep_regular(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the text rules."""
-    kept = judge_texts(docs, read_table(spark, data_dir, "labels")).where("kept")
+    """Documents that pass the text rules, learnt from all labelled documents, also those dropped before."""
+    labels, examples = read_table(spark, data_dir, "labels"), read_table(spark, data_dir, "documents")
+    kept = judge_texts(docs, labels, examples=examples).where("kept")
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
 
 

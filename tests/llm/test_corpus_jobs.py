@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from eventlens.llm.boilerplate import remove_shared_lines
 from eventlens.llm.byte_bpe import encode_and_decode, read_ranks
 from eventlens.llm.fingerprints import contained_share, text_fingerprint
@@ -172,3 +173,12 @@ def test_classifiers_judge_unseen_texts(spark):
         assert sum(verdict[i] == good for i, good in unseen.items()) >= 0.95 * len(unseen)
     empty = labels.where(F.lit(False))
     assert score_quality(docs, empty).where("accepted").count() == judge_texts(docs, empty).where("kept").count() == 400
+
+
+def test_rules_learn_from_documents_dropped_before(spark, tmp_path):
+    docs, labels, unseen = labelled(spark)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    left = docs.join(labels.where("quality = 0"), "doc_id", "left_anti")
+    kept = {row.doc_id for row in corpus_pipeline.keep_regular(spark, left, str(tmp_path)).collect()}
+    assert sum((i in kept) == good for i, good in unseen.items()) >= 0.95 * len(unseen)
