@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,28 +13,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.word_tokens import text_slices
-from eventlens.session import read_table
+from eventlens.session import cut_lineage, read_table
 
 CONTENT, FIELDS = 512, 16
+#: Rows whose features a task holds as numbers at a time; partitions whose sums are added up without a stage between.
+BLOCK, FEW_PARTS = 2_000, 64
 #: Byte kinds whose shares describe a page's form: blanks, line ends, capitals, small letters, digits, stops, other marks.
 KINDS = [b" \t", b"\n\r", bytes(range(65, 91)), bytes(range(97, 123)), b"0123456789", b".,;:?'\"()-", b"!#$%&*+/<=>@[\\]^_`{|}~"]
 
 
-def content_view(texts: pa.Array) -> np.ndarray:
-    """Shares of hashed three-byte sequences, a row of unit length for each large string."""
+def content_counts(texts: pa.Array) -> np.ndarray:
+    """Numbers of hashed three-byte sequences in each large string."""
     texts = pa.concat_arrays([texts])
     ends = np.frombuffer(texts.buffers()[1], np.int64)[: len(texts) + 1]
     raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: ends[-1]].astype(np.uint32)
     owner = np.repeat(np.arange(len(texts)), np.diff(ends))
     if len(raw) < 3:
-        return np.zeros((len(texts), CONTENT), np.float32)
+        return np.zeros((len(texts), CONTENT), np.int64)
     mixed = (raw[:-2] << 16 | raw[1:-1] << 8 | raw[2:]) * np.uint32(2654435769) >> np.uint32(32 - CONTENT.bit_length() + 1)
     inside = owner[:-2] == owner[2:]
     counts = np.bincount(owner[:-2][inside] * CONTENT + mixed[inside], minlength=len(texts) * CONTENT)
-    rows = np.sqrt(counts.reshape(len(texts), CONTENT)).astype(np.float32)
+    return counts.reshape(len(texts), CONTENT)
+
+
+def content_view(counts: np.ndarray) -> np.ndarray:
+    """Roots of the shares of `content_counts`, a row of unit length for each text."""
+    rows = np.sqrt(counts).astype(np.float32)
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
 
 
+def packed_counts(counts: np.ndarray) -> list[bytes]:
+    """Each row's low bytes before its high ones, which are nearly all 0 and so take no room in a compressed file."""
+    planes = counts.astype("<u4").view(np.uint8).reshape(len(counts), CONTENT, 4).transpose(0, 2, 1)
+    return [row.tobytes() for row in planes]
+
+
+def unpacked_counts(rows: list[bytes]) -> np.ndarray:
+    planes = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), 4, CONTENT).transpose(0, 2, 1)
+    return np.ascontiguousarray(planes).view("<u4")[:, :, 0]
+
+
 def page_view(texts: pa.Array, languages: pa.Array, sources: pa.Array) -> np.ndarray:
     """What is known of a page besides its words: language, source, size, and the kinds of characters it is set in."""
     texts = pa.concat_arrays([texts])
@@ -53,26 +72,58 @@ def page_view(texts: pa.Array, languages: pa.Array, sources: pa.Array) -> np.nda
     return np.hstack([np.sqrt((counts + 0.5) / (size + 0.5 * width)), np.log1p(size) / 10, fields]).astype(np.float32)
 
 
+def chance_of(logits: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+
+
+def logistic_sums(rows: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Number, loss, slope and upper half of the curvature of a logistic regression, summed over rows."""
+    rows = np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float64)
+    logits = np.clip(rows @ weights, -30, 30)
+    chance = chance_of(logits)
+    loss = (np.logaddexp(0, logits) - good * logits).sum()
+    curve = (rows * np.maximum(chance * (1 - chance), 1e-6)[:, None]).T @ rows
+    return np.concatenate([[len(rows), loss], rows.T @ (chance - good), curve[np.triu_indices(len(weights))]])
+
+
+def minimise(
+    measure: Callable[[list[np.ndarray]], Sequence[np.ndarray]], weights: list[np.ndarray], penalty: float = 1.0, steps: int = 40
+) -> list[np.ndarray]:
+    """Fit several ridge-penalised logistic regressions by Newton's method.
+
+    `measure` returns the `logistic_sums` of all of them at once.  A step that
+    raises a loss is shortened.
+    """
+    tried, changes, least = list(weights), [np.zeros(len(w)) for w in weights], [np.inf] * len(weights)
+    for _ in range(steps):
+        for i, sums in enumerate(measure(tried)):
+            size = len(tried[i])
+            ridge = np.append(np.full(size - 1, penalty), 1e-3)
+            loss = sums[1] + (ridge * tried[i] ** 2).sum() / 2
+            if loss > least[i]:
+                changes[i] = changes[i] / 4
+                continue
+            curve = np.zeros((size, size))
+            curve[np.triu_indices(size)] = sums[2 + size :]
+            curve += np.triu(curve, 1).T + np.diag(ridge)
+            weights = [*weights[:i], tried[i], *weights[i + 1 :]]
+            changes[i], least[i] = np.linalg.solve(curve, sums[2 : 2 + size] + ridge * tried[i]), loss
+        if max(np.abs(change).max() for change in changes) < 1e-4:
+            break
+        tried = [w - change for w, change in zip(weights, changes)]
+    return weights
+
+
 @dataclass
 class LogisticModel:
-    """Ridge-penalised logistic regression, fitted by Newton's method."""
+    """Ridge-penalised logistic regression."""
 
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, good: np.ndarray, penalty: float = 1.0, steps: int = 12) -> LogisticModel:
-        rows = np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float64)
-        weights, ridge = np.zeros(rows.shape[1]), np.full(rows.shape[1], penalty)
-        ridge[-1] = 1e-3
-        for _ in range(steps):
-            chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-            slope = rows.T @ (chance - good) + ridge * weights
-            curve = (rows * np.maximum(chance * (1 - chance), 1e-6)[:, None]).T @ rows + np.diag(ridge)
-            change = np.linalg.solve(curve, slope)
-            weights -= change
-            if np.abs(change).max() < 1e-4:
-                break
-        return cls(weights)
+    def fit(cls, rows: np.ndarray, good: np.ndarray, penalty: float = 1.0) -> LogisticModel:
+        start = np.zeros(rows.shape[1] + 1)
+        return cls(minimise(lambda weights: [logistic_sums(rows, good, weights[0])], [start], penalty)[0])
 
     def logits(self, rows: np.ndarray) -> np.ndarray:
         return np.clip(rows @ self.weights[:-1] + self.weights[-1], -30, 30)
@@ -90,28 +141,59 @@ class CoTrained:
 
     def chance(self, logits: list[np.ndarray]) -> np.ndarray:
         """Both views' evidence added to the share of good documents."""
-        return 1 / (1 + np.exp(-np.clip(sum(logits) - self.prior, -30, 30)))
+        return chance_of(sum(logits) - self.prior)
+
+
+def taught_sums(pool: DataFrame, teachers: list[LogisticModel], weights: list[np.ndarray], certain: float) -> list[np.ndarray]:
+    """`logistic_sums` of both views over the rows of `pool` (`content`, `page`) that the other view's teacher is certain of.
 
+    Each task adds up its rows, so what is gathered doesn't grow with them.
+    """
+    sizes = [2 + len(w) + len(w) * (len(w) + 1) // 2 for w in weights]
 
-def co_train(
-    labelled: list[np.ndarray], good: np.ndarray, pool: list[np.ndarray], rounds: int = 4, certain: float = 0.98
-) -> CoTrained:
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = [np.zeros(size) for size in sizes]
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK):
+                content, page = (column.to_pylist() for column in batch.slice(start, BLOCK).columns)
+                views = [content_view(unpacked_counts(content)), np.frombuffer(b"".join(page), "<f4").reshape(len(page), -1)]
+                chances = [chance_of(teacher.logits(rows)) for teacher, rows in zip(teachers, views)]
+                for view, chance in enumerate(reversed(chances)):
+                    sure = np.maximum(chance, 1 - chance) >= certain
+                    total[view] += logistic_sums(views[view][sure], chance[sure] > 0.5, weights[view])
+        yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(total).tobytes()], pa.binary())], ["sums"])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in batch.column(0).to_pylist())  # always added in the same order
+        if rows:
+            total = sum(np.frombuffer(row) for row in rows)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    parts = pool.select("content", "page").mapInArrow(measured, "sums binary")
+    if (count := pool.rdd.getNumPartitions()) > FEW_PARTS:
+        parts = parts.repartition(math.isqrt(count)).mapInArrow(added, "sums binary")
+    total = sum((np.frombuffer(row) for row in parts.toArrow()["sums"].to_pylist()), np.zeros(sum(sizes)))
+    return np.split(total, [sizes[0]])
+
+
+def co_train(labelled: list[np.ndarray], good: np.ndarray, pool: DataFrame, rounds: int = 4, certain: float = 0.98) -> CoTrained:
     """Fit the views in turns: what one is certain of in the unlabelled pool, the other learns.
 
-    A third of the labelled rows only calibrates the final models.
+    Every round covers the whole pool, a stored table of both views' features.
+    What is learnt from it weighs at most as much as the labelled rows, however
+    many documents it has.  A third of the labelled rows only calibrates the
+    final models.
     """
     held = np.arange(len(good)) % 3 == 0
-    taught = [np.full(len(pool[0]), np.nan) for _ in pool]
-    for _ in range(rounds):
-        models = []
-        for view, pseudo in enumerate(taught):
-            known = ~np.isnan(pseudo)
-            rows = np.vstack([labelled[view][~held], pool[view][known]])
-            models.append(LogisticModel.fit(rows, np.concatenate([good[~held], pseudo[known]])))
-        for view, model in enumerate(models):
-            chance = 1 / (1 + np.exp(-model.logits(pool[view])))
-            sure = np.maximum(chance, 1 - chance) >= certain
-            taught[1 - view] = np.where(sure, chance > 0.5, np.nan)
+    models = [LogisticModel.fit(rows[~held], good[~held]) for rows in labelled]
+    for _ in range(rounds - 1):
+
+        def measure(weights: list[np.ndarray], teachers: list[LogisticModel] = models) -> list[np.ndarray]:
+            own = [logistic_sums(rows[~held], good[~held], w) for rows, w in zip(labelled, weights)]
+            taught = taught_sums(pool, teachers, weights, certain)
+            return [sums + other * min(1, sums[0] / max(other[0], 1)) for sums, other in zip(own, taught)]
+
+        models = [LogisticModel(weights) for weights in minimise(measure, [model.weights for model in models])]
     scales = [LogisticModel.fit(m.logits(rows[held])[:, None], good[held], 0.1) for m, rows in zip(models, labelled)]
     share = np.clip(good[held].mean(), 0.01, 0.99)
     return CoTrained(list(zip(models, scales)), float(np.log(share / (1 - share))))
@@ -123,14 +205,14 @@ def score_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     most_labelled: int = 9_000,
-    most_unlabelled: int = 6_000,
 ) -> DataFrame:
     """Score every document by two co-trained classifiers, one of its content and one of its page.
 
     They are fitted on at most `most_labelled` labelled documents (`doc_id`,
-    `quality` 1 or 0) and `most_unlabelled` others, chosen by a hash of their
-    ids; only their features are gathered.  Labels without a quality are
-    ignored.  Without labels of both kinds every document is accepted.
+    `quality` 1 or 0), chosen by a hash of their ids, whose features are
+    gathered, and on all documents without a label, whose features are stored
+    in the shared folder.  Labels without a quality are ignored.  Without
+    labels of both kinds every document is accepted.
 
     `docs` may have `lang` and `source`, which the page view uses.  Returns
     one row per input row: id, `content_logit`, `page_logit` (calibrated
@@ -141,35 +223,34 @@ def score_quality(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *extra)
     hashed = F.xxhash64("doc_id")
     labels = labels.select("doc_id", F.col("quality").cast("double").alias("good")).where("good IS NOT NULL")
-    unlabelled = rows.select("doc_id").join(labels, "doc_id", "left_anti").orderBy(hashed, "doc_id").limit(most_unlabelled)
     chosen = labels.join(rows.select("doc_id"), "doc_id", "left_semi").orderBy(hashed, "doc_id").limit(most_labelled)
-    chosen = chosen.unionByName(unlabelled.withColumn("good", F.lit(None).cast("double")))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column(2)):
                 part = batch.slice(start, len(texts))
-                views = [content_view(texts), page_view(texts, part.column(3), part.column(4))]
-                columns = [pa.array([row.astype("<f4").tobytes() for row in view], pa.binary()) for view in views]
+                page = [row.astype("<f4").tobytes() for row in page_view(texts, part.column(3), part.column(4))]
+                columns = [pa.array(view, pa.binary()) for view in (packed_counts(content_counts(texts)), page)]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], ["doc_id", "good", "content", "page"])
 
-    sample = rows.join(F.broadcast(chosen), "doc_id").select("doc_id", "good", "text", "lang", "source")
-    sample = sample.mapInArrow(described, "doc_id long, good double, content binary, page binary").toArrow().sort_by("doc_id")
-    good = sample["good"].to_numpy()
-    views = [
-        np.frombuffer(b"".join(sample[name].to_pylist()), "<f4").reshape(len(good), -1 if len(good) else 1)
-        for name in ("content", "page")
-    ]
-    known = ~np.isnan(good)
-    both = len(np.unique(good[known])) == 2 and known.sum() >= 30
-    model = co_train([v[known] for v in views], good[known], [v[~known] for v in views]) if both else None
+    def features(some: DataFrame) -> DataFrame:
+        some = some.select("doc_id", "good", "text", "lang", "source")
+        return some.mapInArrow(described, "doc_id long, good double, content binary, page binary")
+
+    sample = features(rows.join(F.broadcast(chosen), "doc_id")).toArrow().sort_by("doc_id")
+    good, model = sample["good"].to_numpy(), None
+    if len(np.unique(good)) == 2 and len(good) >= 30:
+        page = np.frombuffer(b"".join(sample["page"].to_pylist()), "<f4").reshape(len(good), -1)
+        views = [content_view(unpacked_counts(sample["content"].to_pylist())), page]
+        others = features(rows.withColumn("good", F.lit(None).cast("double"))).join(labels, "doc_id", "left_anti")
+        model = co_train(views, good, cut_lineage(others.select("content", "page"), "features"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
                 part = batch.slice(start, len(texts))
                 if model:
-                    logits = model.logits([content_view(texts), page_view(texts, part.column(2), part.column(3))])
+                    logits = model.logits([content_view(content_counts(texts)), page_view(texts, part.column(2), part.column(3))])
                     chance = model.chance(logits)
                 else:
                     logits, chance = [np.zeros(len(texts))] * 2, np.ones(len(texts))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from eventlens.llm import quality
 from eventlens.llm.boilerplate import remove_shared_lines
 from eventlens.llm.byte_bpe import encode_and_decode, read_ranks
 from eventlens.llm.fingerprints import contained_share, text_fingerprint
@@ -182,3 +183,19 @@ def test_rules_learn_from_documents_dropped_before(spark, tmp_path):
     left = docs.join(labels.where("quality = 0"), "doc_id", "left_anti")
     kept = {row.doc_id for row in corpus_pipeline.keep_regular(spark, left, str(tmp_path)).collect()}
     assert sum((i in kept) == good for i, good in unseen.items()) >= 0.95 * len(unseen)
+
+
+def test_all_unlabelled_documents_teach(spark, monkeypatch):
+    docs, labels, unseen = labelled(spark)
+    more = spark.range(1000, 8000).select(F.col("id").alias("doc_id"), F.concat(F.lit("rows of text "), "id").alias("text"))
+    taught_sums, taught = quality.taught_sums, []
+
+    def sums_of_all(pool, teachers, weights, certain):
+        sums = taught_sums(pool, teachers, weights, 0)
+        taught.extend(view[0] for view in sums)
+        return sums
+
+    monkeypatch.setattr(quality, "taught_sums", sums_of_all)
+    monkeypatch.setattr(quality, "FEW_PARTS", 1)
+    score_quality(docs.unionByName(more), labels)
+    assert set(taught) == {7000 + len(unseen)}
