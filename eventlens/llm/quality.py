@@ -9,15 +9,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
-from eventlens.llm.word_tokens import text_slices
+from eventlens.llm.word_tokens import give_back_memory, text_slices
 from eventlens.session import cut_lineage, read_table
 
 CONTENT, FIELDS = 512, 16
 #: Rows whose features a task holds as numbers at a time; partitions whose sums are added up without a stage between.
 BLOCK, FEW_PARTS = 2_000, 64
+#: Text described at a time; it takes some 40 times as much memory.
+TEXT_BYTES = 1 << 20
 #: Byte kinds whose shares describe a page's form: blanks, line ends, capitals, small letters, digits, stops, other marks.
 KINDS = [b" \t", b"\n\r", bytes(range(65, 91)), bytes(range(97, 123)), b"0123456789", b".,;:?'\"()-", b"!#$%&*+/<=>@[\\]^_`{|}~"]
 
@@ -162,6 +165,7 @@ def taught_sums(pool: DataFrame, teachers: list[LogisticModel], weights: list[np
                     sure = np.maximum(chance, 1 - chance) >= certain
                     total[view] += logistic_sums(views[view][sure], chance[sure] > 0.5, weights[view])
         yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(total).tobytes()], pa.binary())], ["sums"])
+        give_back_memory()
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted(row for batch in batches for row in batch.column(0).to_pylist())  # always added in the same order
@@ -205,6 +209,8 @@ def score_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     most_labelled: int = 9_000,
+    examples: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Score every document by two co-trained classifiers, one of its content and one of its page.
 
@@ -214,20 +220,28 @@ def score_quality(
     in the shared folder.  Labels without a quality are ignored.  Without
     labels of both kinds every document is accepted.
 
-    `docs` may have `lang` and `source`, which the page view uses.  Returns
-    one row per input row: id, `content_logit`, `page_logit` (calibrated
-    evidence of either view), `quality` (chance of being good) and `accepted`
-    (a chance of at least one half).
+    They are learnt from `examples` (`doc_id`, `text`), by default from `docs`.
+    Both may have `lang` and `source`, which the page view uses.  Returns one
+    row per input row: id, the columns of `docs` named in `keep`,
+    `content_logit`, `page_logit` (calibrated evidence of either view),
+    `quality` (chance of being good) and `accepted` (a chance of at least one
+    half).
     """
-    extra = [F.col(c).cast("string").alias(c) if c in docs.columns else F.lit(None).cast("string").alias(c) for c in ("lang", "source")]
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *extra)
+
+    def described_by(some: DataFrame, id_name: str, text_name: str) -> list[Column]:
+        page = [(F.col(c) if c in some.columns else F.lit(None)).cast("string").alias(c) for c in ("lang", "source")]
+        return [F.col(id_name).cast("long").alias("doc_id"), F.col(text_name).alias("text"), *page]
+
+    rows = docs.select(*described_by(docs, id_col, text_col))
+    if examples is not None:
+        rows = examples.select(*described_by(examples, "doc_id", "text"))
     hashed = F.xxhash64("doc_id")
     labels = labels.select("doc_id", F.col("quality").cast("double").alias("good")).where("good IS NOT NULL")
     chosen = labels.join(rows.select("doc_id"), "doc_id", "left_semi").orderBy(hashed, "doc_id").limit(most_labelled)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_slices(batch.column(2)):
+            for start, texts in text_slices(batch.column(2), TEXT_BYTES):
                 part = batch.slice(start, len(texts))
                 page = [row.astype("<f4").tobytes() for row in page_view(texts, part.column(3), part.column(4))]
                 columns = [pa.array(view, pa.binary()) for view in (packed_counts(content_counts(texts)), page)]
@@ -247,7 +261,7 @@ def score_quality(
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_slices(batch.column(1)):
+            for start, texts in text_slices(batch.column(1), TEXT_BYTES):
                 part = batch.slice(start, len(texts))
                 if model:
                     logits = model.logits([content_view(content_counts(texts)), page_view(texts, part.column(2), part.column(3))])
@@ -255,11 +269,16 @@ def score_quality(
                 else:
                     logits, chance = [np.zeros(len(texts))] * 2, np.ones(len(texts))
                 columns = [pa.array(values, pa.float64()) for values in (*logits, chance)]
-                names = ["doc_id", "content_logit", "page_logit", "quality"]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
-
-    judged = rows.mapInArrow(scored, "doc_id long, content_logit double, page_logit double, quality double")
-    return judged.withColumn("accepted", F.col("quality") >= 0.5).withColumnRenamed("doc_id", id_col)
+                yield pa.RecordBatch.from_arrays([part.column(0), *part.columns[4:], *columns], kinds.names)
+
+    kinds = StructType().add(id_col, LongType())
+    for field in docs.select(*keep).schema:
+        kinds.add(field.name, field.dataType)
+    for name in ("content_logit", "page_logit", "quality"):
+        kinds.add(name, DoubleType())
+    carried = [F.col(name).alias(f"kept_{i}") for i, name in enumerate(keep)]
+    judged = docs.select(*described_by(docs, id_col, text_col), *carried).mapInArrow(scored, kinds)
+    return judged.withColumn("accepted", F.col("quality") >= 0.5)
 
 
 def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,3 +199,15 @@ def test_all_unlabelled_documents_teach(spark, monkeypatch):
     monkeypatch.setattr(quality, "FEW_PARTS", 1)
     score_quality(docs.unionByName(more), labels)
     assert set(taught) == {7000 + len(unseen)}
+
+
+def test_stages_keep_rows_without_an_id_and_one_of_repeated_rows(spark, tmp_path):
+    docs, _, _ = labelled(spark)
+    texts = [row.text for row in docs.where("doc_id % 4 = 1").orderBy("doc_id").limit(6).collect()]
+    rows = [(i, text, "en", f"site{i}", len(text)) for i, text in enumerate(texts)]
+    rows = [(None, *row[1:]) for row in rows[:2]] + rows[2:] + 3 * [rows[2]]
+    kinds = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, kinds).repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted((row.doc_id is None, row.doc_id or 0) for row in packed) == [(False, i) for i in range(2, 6)] + 2 * [(True, 0)]
