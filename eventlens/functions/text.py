@@ -116,6 +116,16 @@ def fold_accents(text: Column | str) -> Column:
 
 
 def json_object(text: Column, schema: str) -> Column:
-    """JSON text parsed by ``schema`` when it is one object and nothing else; NULL otherwise."""
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>")
-    return F.when(text.rlike(r"^\s*\{") & (F.size(found) == 1), F.get(found, F.lit(0)))
+    """JSON text parsed by ``schema`` when it is one valid object and nothing else; NULL otherwise.
+
+    The parser stops at the end of the first value, so the text is put into a
+    list before an object that holds its length: whatever follows the first
+    value changes how many there are, or leaves the list without its end.
+    """
+    fields = schema.strip()[len("struct<") : -1]
+    length = F.char_length(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_end":'), length.cast("string"), F.lit("}]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(listed, f"array<struct<{fields}, _end: int>>", strict)
+    whole = (F.size(found) == 2) & (F.get(found, F.lit(1))["_end"] == length)
+    return F.when(text.rlike(r"^\s*\{") & whole, F.get(found, F.lit(0)).dropFields("_end"))

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from eventlens.session import read_table, shared_path
 
 LOAD_TIME = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-EMAIL_SHAPE = r"^[^@\s]+@[^@\s]*\.[^@\s]*\z"
+# No white space of any script, such as a no-break space.
+EMAIL_SHAPE = r"(?U)^[^@\s]+@[^@\s]*\.[^@\s]*\z"
 USERS_SCHEMA = "id bigint, email string, password string, created_at timestamp"
 POSTS_SCHEMA = "id bigint, title string, content string, published boolean, created_at timestamp, owner_id bigint"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.mining import association_rules, frequent_itemsets, rule_item_pairs
 from eventlens.operators.stats import quantiles_by
-from eventlens.session import read_table
+from eventlens.session import cut_lineage, read_table
 
 
 def item_selection(
@@ -24,11 +24,13 @@ def item_selection(
 
     The two thresholds are exact quantiles over the per-item table, found in
     one grouped quantile pass over both measures; they reach the driver as
-    two scalars.
+    two scalars.  The table is stored first, so that thresholds and filters see
+    the same means.
     """
     per_item = listens.groupBy(item).agg(
         F.avg(measure).alias("mean_minutes"), F.count(F.lit(1)).alias("listens")
     ).where(F.col("mean_minutes").isNotNull())
+    per_item = cut_lineage(per_item, "items")
     stacked = per_item.select(
         F.inline(F.array(
             F.struct(F.lit("m").alias("measure"), F.col("mean_minutes").cast("double").alias("x")),

@@ -17,6 +17,7 @@ from eventlens.functions.dates import ISO_ZULU, parse_timestamp
 from eventlens.functions.text import extract_matches, url_host
 from eventlens.operators.reshape import union_distinct
 from eventlens.operators.windows import running_total, top_k
+from eventlens.operators.stats import quantiles_by
 from eventlens.session import shared_path
 from eventlens.sources.catalog import save_bucketed
 
@@ -154,6 +155,19 @@ def active_users(
     )
 
 
+def question_response(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per month of asking: questions, those with an answer, and the median hours to the first one."""
+    asked = questions.select("id", parse_timestamp("creation_date", ISO_ZULU).alias("asked_at")).where("asked_at IS NOT NULL")
+    firsts = answers.select(F.col("parent_id").alias("id"), parse_timestamp("creation_date", ISO_ZULU).alias("answered_at"))
+    firsts = firsts.groupBy("id").agg(F.min("answered_at").alias("first_at"))
+    hours = F.timestamp_diff("SECOND", F.col("asked_at"), F.col("first_at")) / 3600
+    rows = asked.join(firsts, "id", "left").select(F.trunc("asked_at", "month").alias("month"), hours.alias("hours"))
+    months = rows.groupBy("month").agg(F.count("*").alias("questions"), F.count("hours").alias("answered"))
+    medians = quantiles_by(rows, "hours", [0.5], ["month"]).select("month", F.col("value").alias("median_hours"))
+    share = (F.col("answered") / F.col("questions")).alias("answered_share")
+    return months.join(medians, "month", "left").select("month", "questions", "answered", share, "median_hours")
+
+
 def active_answerer_ids(
     questions: DataFrame, answers: DataFrame, count: int = 50, score: int = 500, same_day: int = 5
 ) -> DataFrame:
@@ -206,6 +220,10 @@ def busy_threads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return busy_threads(questions, table)
 
 
+def question_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return question_response(read_questions(spark, data_dir), read_answers(spark, data_dir))
+
+
 def active_answerer_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = normalize_questions(read_questions(spark, data_dir))
     return active_answerer_ids(questions, normalize_answers(read_answers(spark, data_dir)))
@@ -283,3 +301,11 @@ SELECT * FROM agg WHERE answers > 50 OR total_score > 500 OR same_day_answers >
 """
 
 ACTIVE_ANSWERER_IDS_SQL = "SELECT owner_user_id FROM (" + ACTIVE_USERS_SQL + ")"
+
+QUESTION_RESPONSE_SQL = """
+WITH q AS (SELECT id, try_strptime(creation_date, '%Y-%m-%dT%H:%M:%SZ') AS t FROM questions),
+a AS (SELECT parent_id AS id, min(try_strptime(creation_date, '%Y-%m-%dT%H:%M:%SZ')) AS f FROM answers GROUP BY 1),
+r AS (SELECT date_trunc('month', t)::DATE AS month, datediff('second', t, f) / 3600 AS hours FROM q LEFT JOIN a USING (id) WHERE t IS NOT NULL)
+SELECT month, count(*) AS questions, count(hours) AS answered, count(hours) / count(*) AS answered_share, median(hours) AS median_hours
+FROM r GROUP BY 1
+"""

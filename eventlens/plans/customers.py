@@ -132,6 +132,12 @@ def _guarded(value, repeated):
     return F.when(repeated, F.raise_error(F.lit("a property bag holds the same key twice"))).otherwise(value)
 
 
+def event_string(key: str, bag: str = "s"):
+    """The value of ``key`` in a parsed bag (``s``: texts, ``n``: numbers), as text; a bag that repeats a key fails the query."""
+    found = lookup(F.col(f"{bag}keys"), F.col(f"{bag}vals"), key)
+    return _guarded(found, has_repeated(F.col("skeys")) | has_repeated(F.col("nkeys")))
+
+
 def item_lines(events: DataFrame) -> DataFrame:
     """One wide row per item event: price, quantity, net amount, product group and discount.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.session import read_table, shared_path
-from eventlens.streaming.trades import decode_trades, read_topic_files, run_window_table, run_window_totals
+from eventlens.streaming.trades import decode_trades, read_topic_files, run_archive, run_window_table, run_window_totals
 
 
 def decode_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,13 @@ def trade_windows_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_totals(spark, data_dir, "trade_windows_upsert", run_window_table)
 
 
+def archive_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the topic into an archive of usable trades by date, next to a quarantine of other messages; returns the archive."""
+    root = shared_path(spark, "streams", "archive_trades", unique=True)
+    messages = read_topic_files(spark, data_dir, file_glob="trade_ticks.parquet")
+    return run_archive(messages, f"{root}/archive", f"{root}/quarantine", f"{root}/checkpoint")
+
+
 _DECODED = """
 j AS (SELECT "offset", CASE WHEN json_valid(value) THEN value END AS v0 FROM trade_ticks),
 k AS (SELECT "offset", CASE WHEN json_type(v0) = 'OBJECT' THEN v0 END AS v FROM j),
@@ -54,3 +61,9 @@ SELECT time_bucket(INTERVAL 15 MINUTE, created_time) AS window_start,
        CAST(coalesce(sum(buy), 0) AS BIGINT) AS total_buy, CAST(coalesce(sum(sell), 0) AS BIGINT) AS total_sell
 FROM trades WHERE created_time IS NOT NULL GROUP BY 1, 2
 """
+
+ARCHIVE_TRADES_SQL = f"""
+WITH {_DECODED}
+SELECT "offset", created_time, type, amount, broker_code, CAST(created_time AS DATE) AS trade_date
+FROM trades WHERE created_time IS NOT NULL AND amount IS NOT NULL AND type IN ('BUY', 'SELL')
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import month_label, parse_timestamp
+from eventlens.functions.numbers import MONEY
+from eventlens.operators.windows import running_total, share_of_group
 from eventlens.session import shared_path
 from eventlens.sources.catalog import ensure_database, list_tables, load_month, register_external_table, save_managed_table
 from eventlens.sources.files import publish_dataset
@@ -45,6 +47,37 @@ def monthly_load(trips: DataFrame, target: str, month: str) -> DataFrame:
     return trips.sparkSession.read.schema(schema).parquet(target).where(F.col("month") == month)
 
 
+def zone_revenue(trips: DataFrame) -> DataFrame:
+    """Trips and revenue per month and pickup zone, with the zone's percentage of the month's revenue."""
+    rows = with_parsed_times(trips).where(F.col("tpep_pickup_datetime").isNotNull())
+    zones = rows.groupBy(month_label("tpep_pickup_datetime").alias("month"), "pu_location_id").agg(
+        F.count("*").alias("trips"), F.sum(F.col("total_amount").cast(MONEY)).cast(MONEY).alias("revenue")
+    )
+    return zones.withColumn("revenue_pct", share_of_group("revenue", ["month"]))
+
+
+def zone_peak_trips(trips: DataFrame) -> DataFrame:
+    """The most taxis that each zone has under way at a pickup of the month, and when first.
+
+    Pickups add one trip to their zone, drop-offs take one away.  The changes
+    are summed per moment, then over time: within each day by a window, and
+    between days by one row for each.
+    """
+    rows = with_parsed_times(trips).select(F.col("pu_location_id").alias("zone"), *(F.col(c) for c in TIME_COLUMNS))
+    rows = rows.where(F.col("tpep_dropoff_datetime") > F.col("tpep_pickup_datetime"))
+    changes = F.inline(F.array(*(
+        F.struct(F.col(c).alias("moment"), F.lit(up).alias("pickups"), F.lit(up or -1).alias("change"))
+        for c, up in zip(TIME_COLUMNS, (1, 0))
+    )))
+    moments = rows.select("zone", changes).groupBy("zone", "moment").agg(F.sum("pickups").alias("pickups"), F.sum("change").alias("change"))
+    moments = moments.select("zone", F.to_date("moment").alias("day"), "moment", "pickups", "change")
+    loads = running_total(moments, "zone", ["day", "moment"], "change", "load").where("pickups > 0")
+    return loads.groupBy(month_label("moment").alias("month"), F.col("zone").alias("pu_location_id")).agg(
+        F.sum("pickups").alias("pickups"), F.max("load").alias("peak"),
+        F.min(F.struct((-F.col("load")).alias("load"), "moment"))["moment"].alias("peak_at"),
+    )
+
+
 def _parsed_schema() -> list[str]:
     fields = [f.strip() for f in TRIPS_SCHEMA.split(",")]
     return [f"{f.split()[0]} timestamp_ntz" if f.split()[0] in TIME_COLUMNS else f for f in fields]
@@ -71,6 +104,14 @@ def publish_trip_table_job(spark: SparkSession, data_dir: str, name: str = "taxi
     return register_external_table(spark, name, location)
 
 
+def zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_revenue(read_trips(spark, data_dir))
+
+
+def zone_peak_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_peak_trips(read_trips(spark, data_dir))
+
+
 def monthly_trip_load_job(spark: SparkSession, data_dir: str, month: str = "2021-01") -> DataFrame:
     return monthly_load(read_trips(spark, data_dir), shared_path(spark, "lake", "trips_by_month"), month)
 
@@ -98,3 +139,10 @@ WITH t AS (
 SELECT {_COLUMNS}, strftime(tpep_pickup_datetime, '%Y-%m') AS month FROM t
 WHERE strftime(tpep_pickup_datetime, '%Y-%m') = '2021-01'
 """
+
+ZONE_REVENUE_SQL = """
+WITH t AS (SELECT strftime(try_strptime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS month, pu_location_id,
+                  total_amount::DECIMAL(20, 2) AS amount FROM taxi_trips),
+z AS (SELECT month, pu_location_id, count(*) AS trips, sum(amount)::DECIMAL(20, 2) AS revenue FROM t WHERE month IS NOT NULL GROUP BY 1, 2)
+SELECT *, 100 * revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY month), 0)::DOUBLE AS revenue_pct FROM z
+"""

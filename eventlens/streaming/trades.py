@@ -32,6 +32,8 @@ TICKS_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp_
 TRADE_FIELDS = "CreatedTime string, Type string, Amount bigint, BrokerCode string"
 TOTALS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, total_buy bigint, total_sell bigint"
 WINDOW_TABLE_SCHEMA = TOTALS_SCHEMA + ", batch_id bigint, day date"
+ARCHIVE_SCHEMA = "offset bigint, created_time timestamp_ntz, type string, amount bigint, broker_code string, trade_date date"
+QUARANTINE_SCHEMA = "offset bigint, value string"
 WINDOW = "15 minutes"
 
 
@@ -63,13 +65,14 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, **options: str) ->
     )
 
 
-def decode_trades(messages: DataFrame) -> DataFrame:
-    """Typed trades with event time and separate buy and sell amounts (batch or stream)."""
-    trades = messages.select("offset", json_object(F.col("value"), f"struct<{TRADE_FIELDS}>").alias("t"))
+def decode_trades(messages: DataFrame, *keep: str) -> DataFrame:
+    """Typed trades with event time and separate buy and sell amounts, after the columns to ``keep`` (batch or stream)."""
+    trades = messages.select("offset", *keep, json_object(F.col("value"), f"struct<{TRADE_FIELDS}>").alias("t"))
     amount = F.col("t.Amount")
     kind = F.col("t.Type")
     return trades.select(
         "offset",
+        *keep,
         parse_timestamp(F.col("t.CreatedTime"), "yyyy-MM-dd HH:mm:ss").alias("created_time"),
         kind.alias("type"),
         amount.alias("amount"),
@@ -219,3 +222,40 @@ def run_window_totals(
     query = start_window_totals(messages, sink_path, checkpoint, width, watermark)
     query.awaitTermination()
     return latest_rows(spark, sink_path)
+
+
+def archive_writer(archive: str, quarantine: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function dealing messages to an archive of usable trades and a quarantine of all others.
+
+    Both tables hold the rows of each batch in partitions of its own.  A batch
+    delivered again, also after it was cut short between the two, writes those
+    partitions anew and adds nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = decode_trades(batch, "value").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        usable = F.col("created_time").isNotNull() & F.col("amount").isNotNull() & F.col("type").isin("BUY", "SELL")
+        usable = F.coalesce(usable, F.lit(False))
+        trades = rows.where(usable).select("offset", "created_time", "type", "amount", "broker_code", "batch_id", F.to_date("created_time").alias("trade_date"))
+        for part, path, keys in ((trades, archive, ["trade_date", "batch_id"]), (rows.where(~usable).select("offset", "value", "batch_id"), quarantine, ["batch_id"])):
+            part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+    return write
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ARCHIVE_SCHEMA + ", batch_id bigint").parquet(path).drop("batch_id")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(QUARANTINE_SCHEMA + ", batch_id bigint").parquet(path).drop("batch_id")
+
+
+def run_archive(messages: DataFrame, archive: str, quarantine: str, checkpoint: str) -> DataFrame:
+    """Land every available message in one of the two tables; returns the archive."""
+    spark = messages.sparkSession
+    spark.createDataFrame([], ARCHIVE_SCHEMA + ", batch_id bigint").write.mode("append").partitionBy("trade_date", "batch_id").parquet(archive)
+    init_update_log(spark, quarantine, QUARANTINE_SCHEMA)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(archive_writer(archive, quarantine))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return read_archive(spark, archive)

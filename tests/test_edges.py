@@ -7,7 +7,7 @@ from eventlens.functions.dates import parse_timestamp
 from eventlens.functions.html import parse_html
 from eventlens.functions.text import json_object, parse_list
 from eventlens.operators.stats import quantiles_by
-from eventlens.plans import accounts
+from eventlens.plans import accounts, web
 from eventlens.plans.community import owner_id
 from eventlens.plans.web import _links
 from eventlens.sources.catalog import load_month, register_external_table
@@ -118,7 +118,7 @@ def test_a_registered_table_follows_its_folder(spark, tmp_path):
 
 
 def test_html_is_read_as_browsers_do():
-    page = parse_html('<td><a href="/a">x<a href="/b">y</a></td>')
+    page = parse_html('<table><tr><td><a href="/a">x<a href="/b">y</a></td></table>')
     assert [(a.attrs["href"], a.parent.tag) for a in page.find_all("a")] == [("/a", "td"), ("/b", "td")]
     page = parse_html('<div><table><tr><td></div><a href="/a">x</a></td><td>z</td></tr></table><p>after</p></div>')
     assert page.find("a").parent.tag == "td" and page.find("p").parent.tag == "div"
@@ -126,6 +126,34 @@ def test_html_is_read_as_browsers_do():
     assert parse_html("<svg><path/><g>x</g></svg>").find("g").parent.tag == "svg"
 
 
+@pytest.mark.parametrize(
+    "cell, links",
+    [
+        ('<a href="?a=1&region=2&section=3&amp;b=4&copy">x</a>', [("?a=1&region=2&section=3&b=4©", "x")]),
+        ('<a href="/a" HREF=/b>x</a>', [("/a", "x")]),
+        ('<b><a href="/a">x</b>y</a>z', [("/a", "y")]),
+        ('<a href="/a">one<p>two</a>three', [("/a", "one")]),
+        ("<a href='/a b'>x</a><a>y</a>", [("/a b", "x"), (None, "y")]),
+        ("<a class=c href=/a/>x</a>", [("/a/", "x")]),
+    ],
+)
+def test_links_in_untidy_cells(cell, links):
+    page = parse_html(f"<td>{cell}</td><table><tr><td>{cell}</td></tr></table>")
+    found = [(a.attrs.get("href"), a.text()) for a in page.find_all("a") if a.parent.tag == "td"]
+    assert found == links
+
+
+def test_addresses_lose_blanks_around_them():
+    assert web._target("http://h/x", " /a ") == "http://h/a"
+
+
+def test_only_whole_json_objects_count(spark):
+    texts = ['{"a":1}', ' {"a":1}\n', "{'a':1}", '{"a":NaN}', '{"a":1} ]', '{"a":1}]', '{"a":1},{"a":2}', '{"a":1} x', '[{"a":1}]', '{"a":1', "", '{"a":1,"_end":3}']
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, t string")
+    got = {r.i for r in rows.where(json_object(F.col("t"), "struct<a: int>").isNotNull()).select("i").collect()}
+    assert got == {0, 1, 11}
+
+
 @pytest.mark.parametrize("body", ["<![foo[x]]><b>y</b>", "<!x [<b>y</b>", "<b>y</b><", "<b a='>y</b>", "<?x<b>y</b>", "</ ><b>y</b>&#xFFFFFFFF;"])
 def test_broken_markup_is_no_error(body):
     assert parse_html(body).tag == "#document"
