@@ -3,6 +3,7 @@
 Each stage reads what the stage before it kept.  All but the last return the
 columns of `documents` (doc_id, text, lang, source and n_chars) and `row_key`,
 by which they match rows: a doc_id may be NULL or occur several times.
+Further columns of `documents` are left out, whatever their names.
 """
 
 from __future__ import annotations
@@ -18,6 +19,12 @@ from eventlens.llm.text_rules import judge_texts
 from eventlens.llm.word_tokens import tokenizer_file
 from eventlens.session import cut_lineage, read_table
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def known_columns(docs: DataFrame) -> list[str]:
+    return [name for name in COLUMNS if name in docs.columns]
+
 
 def number_rows(docs: DataFrame) -> DataFrame:
     """Add `row_key`, unique and ascending with doc_id; rows without a doc_id come last."""
@@ -29,12 +36,14 @@ def number_rows(docs: DataFrame) -> DataFrame:
 
 def with_keys(docs: DataFrame) -> DataFrame:
     """`docs` with stored row keys, which it has unless a stage is used alone."""
-    return docs if "row_key" in docs.columns else cut_lineage(number_rows(docs), "rows")
+    if "row_key" in docs.columns:
+        return docs.select(*known_columns(docs), "row_key")
+    return cut_lineage(number_rows(docs.select(*known_columns(docs))), "rows")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, with new row keys."""
-    labels = read_table(spark, data_dir, "labels")
+    docs, labels = docs.select(*known_columns(docs)), read_table(spark, data_dir, "labels")
     scored = score_quality(number_rows(docs), labels, "row_key", examples=docs, keep=docs.columns)
     return scored.where("accepted").select(*docs.columns, "row_key")
 
