@@ -22,7 +22,7 @@ NODE = {
     "key": pa.binary(), "depth": pa.int64(), "conv_id": pa.int64(), "parent_conv_id": pa.int64(), "parent_key": pa.binary(),
     "n_convs": pa.int64(), "n_children": pa.int64(), "n_leaves": pa.int64(), "all_bytes": pa.int64(), "once_bytes": pa.int64(),
     "ends": pa.string(), "first": pa.binary(), "last": pa.binary(), "place": pa.int64(),
-}
+}
 NODE_KINDS = ", ".join(f"{name} {({pa.binary(): 'binary', pa.string(): 'string'}).get(kind, 'long')}" for name, kind in NODE.items())
 
 
@@ -207,7 +207,7 @@ def seams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def conversation_trie(
     turns: DataFrame, conversations: DataFrame | None = None, id_col: str = "conv_id", turn_col: str = "turn",
     role_col: str = "role", text_col: str = "text",
-) -> DataFrame:
+) -> DataFrame:
     """Every distinct opening of the conversations as a node of one trie.
 
     A node at depth d stands for a sequence of d turns (role and text); its

@@ -73,7 +73,7 @@ def found_spans(text: Column, pattern: str, group: int = 0) -> Column:
         return _let(start, lambda start: _let(start + F.char_length(match["match"]), lambda end: F.struct(
             end.alias("at"),
             F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), match["group"].alias("group"), match["before"].alias("before")))).alias("spans"),
-        )))
+        )))
 
     def stretch(found: Column) -> Callable[[Column, Column], Column]:
         def fold(state: Column, at: Column) -> Column:
@@ -134,7 +134,7 @@ def tested_runs(text: Column) -> Column:
             span["start"].alias("start"), span["end"].alias("end"), encoding.alias("encoding"),
             length_class(span["end"] - span["start"]).alias("length"), unlikeness(span["group"], encoding).alias("value"),
             span["before"].alias("before"),
-        ))
+        ))
 
     def bits(span: Column) -> Column:
         return F.char_length(span["group"]) * _by_encoding(encoding_of(span["group"]), lambda symbols: math.log2(len(symbols)))
