@@ -12,6 +12,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventlens.llm.word_tokens import give_back_memory
+
 #: Chunk sizes in bytes.  Cuts are rarer before the usual size than after it, which keeps sizes close to it.
 SMALLEST, USUAL, LARGEST = 16, 48, 128
 RARE, OFTEN = 0x3F0000, 0x0F0000
@@ -76,7 +78,9 @@ def contained_share(own: str, other: str) -> float:
 
 
 def _fingerprints(texts: pd.Series) -> pd.Series:
-    return texts.map(text_fingerprint)
+    found = texts.map(text_fingerprint)
+    give_back_memory()
+    return found
 
 
 def _contained(own: pd.Series, other: pd.Series) -> pd.Series:
