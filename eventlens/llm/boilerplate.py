@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.session import read_table
+from eventlens.session import cut_lineage, read_table
 
 SKETCH_BITS = 12
 
@@ -24,16 +24,21 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     One HyperLogLog sketch per line estimates its spread.  Estimates within
     three standard errors of the threshold (one site at least) are settled by
     an exact distinct count over just those lines.
+
+    Lines near or above the threshold are stored first.  Spark then knows
+    their size, and while they are few, a very common line is not gathered
+    in one task to join them.
     """
     margin = max(1.0, 3 * 1.04 / 2 ** (SKETCH_BITS / 2) * min_sites)
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min("id").alias("keeper")
     )
+    spread = cut_lineage(spread.where(F.col("sites") >= min_sites - margin), "spread")
     clear = spread.where(F.col("sites") > min_sites + margin).select("line", "keeper")
     close = spread.where(F.abs(F.col("sites") - min_sites) <= margin)
     exact = lines.select("line", "site").join(close, "line", "left_semi").distinct().groupBy("line").count()
     settled = exact.where(F.col("count") >= min_sites).select("line")
-    return clear.unionByName(close.select("line", "keeper").join(settled, "line", "left_semi"))
+    return cut_lineage(clear.unionByName(close.select("line", "keeper").join(settled, "line", "left_semi")), "shared-lines")
 
 
 def remove_shared_lines(
