@@ -18,7 +18,7 @@ from eventlens.session import cut_lineage, read_table
 
 CONTENT, FIELDS = 512, 16
 #: Rows whose features a task holds as numbers at a time; partitions whose sums are added up without a stage between.
-BLOCK, FEW_PARTS = 2_000, 64
+BLOCK = 2_000
 #: Text described at a time; it takes some 40 times as much memory.
 TEXT_BYTES = 1 << 20
 #: Byte kinds whose shares describe a page's form: blanks, line ends, capitals, small letters, digits, stops, other marks.
@@ -174,8 +174,7 @@ def taught_sums(pool: DataFrame, teachers: list[LogisticModel], weights: list[np
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
     parts = pool.select("content", "page").mapInArrow(measured, "sums binary")
-    if (count := pool.rdd.getNumPartitions()) > FEW_PARTS:
-        parts = parts.repartition(math.isqrt(count)).mapInArrow(added, "sums binary")
+    parts = parts.repartition(math.isqrt(pool.rdd.getNumPartitions()) + 1).mapInArrow(added, "sums binary")
     total = sum((np.frombuffer(row) for row in parts.toArrow()["sums"].to_pylist()), np.zeros(sum(sizes)))
     return np.split(total, [sizes[0]])
 
@@ -218,7 +217,8 @@ def score_quality(
     `quality` 1 or 0), chosen by a hash of their ids, whose features are
     gathered, and on all documents without a label, whose features are stored
     in the shared folder.  Labels without a quality are ignored.  Without
-    labels of both kinds every document is accepted.
+    labels of both kinds, or with fewer than 30 labelled documents, every
+    document is accepted.  Repeated rows are judged alike; no rows give none.
 
     They are learnt from `examples` (`doc_id`, `text`), by default from `docs`.
     Both may have `lang` and `source`, which the page view uses.  Returns one

@@ -196,7 +196,6 @@ def test_all_unlabelled_documents_teach(spark, monkeypatch):
         return sums
 
     monkeypatch.setattr(quality, "taught_sums", sums_of_all)
-    monkeypatch.setattr(quality, "FEW_PARTS", 1)
     score_quality(docs.unionByName(more), labels)
     assert set(taught) == {7000 + len(unseen)}
 
