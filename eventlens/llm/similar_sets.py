@@ -20,8 +20,6 @@ from eventlens.session import cut_lineage, read_table
 MOST_MATCHES, CHECK_COST = 4, 50
 #: The most frequent shingles whose counts travel with the tasks (16 bytes each).
 COMMON = 100_000
-#: Numbers of 64 bits that hold the parity of a set's shingles; sets of LARGE shingles or more also have a wide one.
-PARITY, WIDE, LARGE = 8, 128, 1000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -93,9 +91,16 @@ def prefix_of(found: np.ndarray, common: np.ndarray, counts: np.ndarray, percent
     return found[order[: usual + matches - 1]], usual, matches
 
 
-def parity_of(found: np.ndarray, size: int) -> np.ndarray:
-    """For each of 64 * `size` slots, whether an odd number of shingles falls into it, packed into bits."""
-    odd = np.bincount(found & (64 * size - 1), minlength=64 * size) & 1
+def parity_of(found: np.ndarray, percent: int) -> np.ndarray:
+    """For each of a number of slots, whether an odd number of shingles falls into it, packed into bits.
+
+    The number is a power of two, at least three times the number of shingles
+    in which sets that are `percent` alike can differ.  Between sets that have
+    little in common about half of the slots differ, which is more than that.
+    """
+    differ = 2 * len(found) * (100 - percent) // (100 + percent)
+    slots = max(64, 1 << (3 * differ - 1).bit_length()) if differ else 64
+    odd = np.bincount(found & (slots - 1), minlength=slots) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -113,15 +118,14 @@ def shingle_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     batch.column(0).slice(start, len(texts)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([parity_of(s, PARITY) for s in sets], pa.list_(pa.int64())),
-                    pa.array([parity_of(s, WIDE) if len(s) >= LARGE else None for s in sets], pa.list_(pa.int64())),
+                    pa.array([parity_of(s, percent) for s in sets], pa.list_(pa.int64())),
                     pa.array([prefix for prefix, _, _ in prefixes], pa.list_(pa.int64())),
                     pa.array([usual for _, usual, _ in prefixes], pa.int32()),
                     pa.array([matches for _, _, matches in prefixes], pa.int32()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest", "parity", "wide", "prefix", "usual", "matches"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest", "parity", "prefix", "usual", "matches"])
 
-    kinds = "id long, n_shingles long, digest binary, parity array<long>, wide array<long>, prefix array<long>, usual int, matches int"
+    kinds = "id long, n_shingles long, digest binary, parity array<long>, prefix array<long>, usual int, matches int"
     return docs.mapInArrow(signed, kinds)
 
 
@@ -152,18 +156,23 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -
 
 
 def _may_be_alike(left: str, right: str, percent: int) -> Column:
-    """Whether two sets can be `percent` alike, by their sizes and parities (columns `n`, `parity` and `wide` of either side).
+    """Whether two sets can be `percent` alike, by their sizes and parities (columns `n` and `parity` of either side).
 
     Slots of different parity hold at least one shingle each that only one of
-    the sets has, so they bound the number of such shingles from below.
+    the sets has, so they bound the number of such shingles from below.  If
+    one set has twice the slots, its halves are laid over each other.
     """
     n, parity = ([F.col(f"{side}.{name}") for side in (left, right)] for name in ("n", "parity"))
-    differ = sum(F.bit_count(F.get(parity[0], F.lit(i)).bitwiseXOR(F.get(parity[1], F.lit(i)))) for i in range(PARITY))
-    most = (100 - percent) * (n[0] + n[1])
-    bits = F.zip_with(F.col(f"{left}.wide"), F.col(f"{right}.wide"), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    widely = F.coalesce(F.aggregate(bits, F.lit(0), lambda total, bit: total + bit), F.lit(0))
+    slots = F.least(*map(F.size, parity))
+
+    def folded(own: Column) -> Column:
+        halves = F.slice(own, 1, slots), F.slice(own, slots + 1, slots)
+        return F.when(F.size(own) > slots, F.zip_with(*halves, lambda a, b: a.bitwiseXOR(b))).otherwise(own)
+
+    bits = F.zip_with(*map(folded, parity), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, bit: total + bit)
     sizes = 100 * F.least(*n) >= percent * F.greatest(*n)
-    return sizes & ((100 + percent) * differ <= most) & ((100 + percent) * widely <= most)
+    return F.when(sizes, (100 + percent) * differ <= (100 - percent) * (n[0] + n[1])).otherwise(False)
 
 
 def similar_groups(
@@ -173,7 +182,7 @@ def similar_groups(
 
     Documents with equal sets count as one.  An index of rare shingles finds
     candidates, parities of the sets rule most of them out, and whole texts decide.  First each document is compared with
-    three leaders of every index entry, which joins most copies at a cost
+    two leaders of every index entry, which joins most copies at a cost
     linear in their number; then only pairs between groups that still share
     entries are counted and compared, so no link between groups is missed.
 
@@ -192,13 +201,12 @@ def similar_groups(
     ).withColumn("level", F.greatest(F.col("place") - F.col("usual") + 2, F.lit(1)))
     entries = entries.select("shingle", "node", "level", "matches")
     leaders = entries.groupBy("shingle").agg(
-        F.count("node").alias("nodes"), F.min("node").alias("low"), F.max("node").alias("high"),
-        F.min(F.struct(F.xxhash64("node").alias("hash"), "node"))["node"].alias("any"),
+        F.count("node").alias("nodes"), F.min("node").alias("low"), F.max("node").alias("high")
     )
     shared = cut_lineage(entries.join(leaders.where("nodes > 1").drop("nodes"), "shingle"), "shared")
 
-    sets = nodes.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"), "parity", "wide").distinct()
-    leading = F.explode(F.array_distinct(F.array("low", "high", "any")))
+    sets = nodes.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"), "parity").distinct()
+    leading = F.explode(F.array("low", "high"))
     star = shared.select("node", leading.alias("lead")).where("node != lead")
     star = star.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
     near = star.join(sets.alias("l"), F.col("a") == F.col("l.node")).join(sets.alias("r"), F.col("b") == F.col("r.node"))
