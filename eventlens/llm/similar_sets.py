@@ -20,6 +20,8 @@ from eventlens.session import cut_lineage, read_table
 MOST_MATCHES, CHECK_COST = 4, 50
 #: The most frequent shingles whose counts travel with the tasks (16 bytes each).
 COMMON = 100_000
+#: Slots of the parity of a small set; with fewer, too many that differ a little more than allowed would be compared.
+LEAST_SLOTS = 256
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -94,12 +96,12 @@ def prefix_of(found: np.ndarray, common: np.ndarray, counts: np.ndarray, percent
 def parity_of(found: np.ndarray, percent: int) -> np.ndarray:
     """For each of a number of slots, whether an odd number of shingles falls into it, packed into bits.
 
-    The number is a power of two, at least three times the number of shingles
+    The number is a power of two, at least LEAST_SLOTS and three times the number of shingles
     in which sets that are `percent` alike can differ.  Between sets that have
     little in common about half of the slots differ, which is more than that.
     """
     differ = 2 * len(found) * (100 - percent) // (100 + percent)
-    slots = max(64, 1 << (3 * differ - 1).bit_length()) if differ else 64
+    slots = max(LEAST_SLOTS, 1 << (3 * differ).bit_length())
     odd = np.bincount(found & (slots - 1), minlength=slots) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
