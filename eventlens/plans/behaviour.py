@@ -18,7 +18,7 @@ from eventlens.plans.customers import (
     parsed_bags,
     read_events,
 )
-from eventlens.session import shared_path
+from eventlens.session import cut_lineage, shared_path
 
 VIEW_EVENT = "page_view"
 GAP = "30 minutes"
@@ -146,10 +146,34 @@ def run_visits(events: DataFrame, path: str, checkpoint: str, gap: str = GAP) ->
     return spark.read.schema(VISITS_SCHEMA).parquet(f"{path}/{latest}")
 
 
+def daily_reach(events: DataFrame, precision: int = 14) -> DataFrame:
+    """A sketch of the distinct customers of each day and kind of event.
+
+    Each sketch takes at most 2^``precision`` bytes.  New days can be appended.
+    """
+    sketch = F.hll_sketch_agg("anonymous_id", F.lit(precision))
+    return events.groupBy(F.to_date("at").alias("day"), "event_name").agg(sketch.alias("customers"))
+
+
+def customer_reach(daily: DataFrame) -> DataFrame:
+    """Approximate distinct customers by day, month and overall, per kind of event and (NULL) for all, from daily sketches alone."""
+    periods = {"day": F.col("day"), "month": F.trunc("day", "month"), "all": F.lit(None).cast("date")}
+    period = F.inline(F.array(*[F.struct(F.lit(name).alias("period"), start.alias("period_start")) for name, start in periods.items()]))
+    rows = daily.select("event_name", "customers", period).where("period = 'all' OR period_start IS NOT NULL")
+    rows = rows.select("period", "period_start", "customers", F.explode(F.array("event_name", F.lit(None))).alias("event_name"))
+    merged = rows.groupBy("period", "period_start", "event_name").agg(F.hll_union_agg("customers").alias("customers"))
+    return merged.withColumn("customers", F.hll_sketch_estimate("customers"))
+
+
 def customer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_retention(read_events(spark, data_dir))
 
 
+def customer_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the daily sketches to a table and answers every period from it."""
+    return customer_reach(cut_lineage(daily_reach(read_events(spark, data_dir)), "daily_reach"))
+
+
 def order_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_attribution(read_events(spark, data_dir))
 
@@ -175,3 +199,12 @@ a AS (SELECT c, datediff('month', c, m) AS k, count(*) AS active FROM o JOIN f U
 SELECT c AS cohort_month, k::INTEGER AS months_since, customers, coalesce(active, 0) AS active, coalesce(active, 0) / customers AS retention
 FROM g LEFT JOIN a USING (c, k)
 """
+
+EXACT_REACH_SQL = """
+WITH e AS (SELECT "at"::DATE AS d, event_name AS e, anonymous_id AS c FROM raw_events),
+p AS (SELECT 'day' AS period, d AS period_start, e, c FROM e
+      UNION ALL SELECT 'month', date_trunc('month', d)::DATE, e, c FROM e
+      UNION ALL SELECT 'all', NULL, e, c FROM e)
+SELECT period, period_start, e AS event_name, count(DISTINCT c) AS customers FROM p GROUP BY ALL
+UNION ALL SELECT period, period_start, NULL, count(DISTINCT c) FROM p GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.session import read_table, shared_path
-from eventlens.streaming.trades import decode_trades, read_topic_files, run_archive, run_window_table, run_window_totals
+from eventlens.streaming.trades import decode_trades, read_topic_files, run_archive, run_turnover, run_window_table, run_window_totals
 
 
 def decode_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,11 @@ def archive_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_archive(messages, f"{root}/archive", f"{root}/quarantine", f"{root}/checkpoint")
 
 
+def broker_turnover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the topic into daily amounts bought and sold by each broker, counting trades that were sent again once."""
+    return _stream_totals(spark, data_dir, "broker_turnover", run_turnover)
+
+
 _DECODED = """
 j AS (SELECT "offset", CASE WHEN json_valid(value) THEN value END AS v0 FROM trade_ticks),
 k AS (SELECT "offset", CASE WHEN json_type(v0) = 'OBJECT' THEN v0 END AS v FROM j),
@@ -67,3 +72,14 @@ WITH {_DECODED}
 SELECT "offset", created_time, type, amount, broker_code, CAST(created_time AS DATE) AS trade_date
 FROM trades WHERE created_time IS NOT NULL AND amount IS NOT NULL AND type IN ('BUY', 'SELL')
 """
+
+BROKER_TURNOVER_SQL = f"""
+WITH {_DECODED},
+sent AS (
+  SELECT t.*, m."timestamp" AS sent, lag(m."timestamp") OVER (PARTITION BY m.key, m.value ORDER BY m."offset") AS before
+  FROM trades t JOIN trade_ticks m USING ("offset")
+  WHERE created_time IS NOT NULL AND amount IS NOT NULL AND type IN ('BUY', 'SELL'))
+SELECT CAST(created_time AS DATE) AS trade_date, broker_code, count(*) AS trades, CAST(sum(buy) AS BIGINT) AS bought,
+       CAST(sum(sell) AS BIGINT) AS sold, CAST(sum(buy) - sum(sell) AS BIGINT) AS net
+FROM sent WHERE before IS NULL OR sent > before + INTERVAL 10 MINUTE GROUP BY 1, 2
+"""

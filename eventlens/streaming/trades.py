@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,7 +34,14 @@ TOTALS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, total_buy
 WINDOW_TABLE_SCHEMA = TOTALS_SCHEMA + ", batch_id bigint, day date"
 ARCHIVE_SCHEMA = "offset bigint, created_time timestamp_ntz, type string, amount bigint, broker_code string, trade_date date"
 QUARANTINE_SCHEMA = "offset bigint, value string"
+TURNOVER_SCHEMA = "trade_date date, broker_code string, trades bigint, bought bigint, sold bigint"
+LAST_SENT_SCHEMA = "message string, run bigint, sent timestamp_ntz"
 WINDOW = "15 minutes"
+RESEND_LIMIT = "10 minutes"
+#: How far receive times may run backwards from one message to a later one.
+DISORDER = "1 day"
+#: Offsets that are compared in one task at most for one message that is sent over and over.
+RUN_OFFSETS = 1_000_000
 
 
 def read_topic_files(
@@ -82,6 +89,12 @@ def decode_trades(messages: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def is_usable() -> Column:
+    """Whether a decoded trade has a time, an amount and a known type."""
+    usable = F.col("created_time").isNotNull() & F.col("amount").isNotNull() & F.col("type").isin("BUY", "SELL")
+    return F.coalesce(usable, F.lit(False))
+
+
 def tumbling_totals(trades: DataFrame, width: str = WINDOW, watermark: str | None = None) -> DataFrame:
     """Buy and sell totals per half-open event-time window aligned to the epoch."""
     rows = trades.where(F.col("created_time").isNotNull())
@@ -234,8 +247,7 @@ def archive_writer(archive: str, quarantine: str) -> Callable[[DataFrame, int],
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = decode_trades(batch, "value").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        usable = F.col("created_time").isNotNull() & F.col("amount").isNotNull() & F.col("type").isin("BUY", "SELL")
-        usable = F.coalesce(usable, F.lit(False))
+        usable = is_usable()
         trades = rows.where(usable).select("offset", "created_time", "type", "amount", "broker_code", "batch_id", F.to_date("created_time").alias("trade_date"))
         for part, path, keys in ((trades, archive, ["trade_date", "batch_id"]), (rows.where(~usable).select("offset", "value", "batch_id"), quarantine, ["batch_id"])):
             part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
@@ -259,3 +271,70 @@ def run_archive(messages: DataFrame, archive: str, quarantine: str, checkpoint:
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(archive_writer(archive, quarantine))
     writer.trigger(availableNow=True).start().awaitTermination()
     return read_archive(spark, archive)
+
+
+def last_sent(trades: DataFrame, earlier: DataFrame) -> DataFrame:
+    """When each message was last sent in each run of offsets, after the state of ``earlier`` batches."""
+    runs = trades.groupBy("message", "run").agg(F.max_by("timestamp", "offset").alias("sent"))
+    return earlier.unionByName(runs)
+
+
+def without_resends(trades: DataFrame, runs: DataFrame, limit: str = RESEND_LIMIT) -> DataFrame:
+    """Trades less those whose message was sent before, not more than ``limit`` earlier.
+
+    Messages are compared within runs of offsets; the first of each run is
+    compared with the last of the run before it.
+    """
+    within = Window.partitionBy("message", "run").orderBy("offset")
+    before = Window.partitionBy("message").orderBy("run")
+    runs = runs.select("message", "run", F.lag("sent").over(before).alias("sent_before"))
+    rows = trades.withColumn("previous", F.lag("timestamp").over(within)).join(runs, ["message", "run"])
+    previous = F.coalesce("previous", "sent_before")
+    return rows.where(previous.isNull() | (F.col("timestamp") > previous + F.expr(f"INTERVAL {limit}")))
+
+
+def turnover_writer(path: str, state: str, limit: str = RESEND_LIMIT) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function adding up the trades of each batch by day and broker, re-sent ones left out.
+
+    The time each message was last sent is kept in one of two folders in turn.
+    A batch delivered again therefore meets the state it met before and writes
+    the same rows.  Messages too old to matter leave the state.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        run = F.floor(F.col("offset") / RUN_OFFSETS)
+        keyed = batch.withColumns({"message": F.md5(F.to_json(F.struct("key", "value"))), "run": run})
+        trades = decode_trades(keyed, "timestamp", "message", "run").where(is_usable()).persist()
+        try:
+            earlier = spark.createDataFrame([], LAST_SENT_SCHEMA)
+            if batch_id:
+                earlier = spark.read.schema(LAST_SENT_SCHEMA).parquet(f"{state}/{(batch_id - 1) % 2}")
+            runs = last_sent(trades, earlier)
+            newest = F.lit(runs.agg(F.max("sent").cast("string")).first()[0]).cast("timestamp_ntz")
+            latest = runs.groupBy("message").agg(F.max_by("sent", "run").alias("sent")).select("message", F.lit(-1).cast("bigint").alias("run"), "sent")
+            recent = F.col("sent") >= newest - F.expr(f"INTERVAL {limit}") - F.expr(f"INTERVAL {DISORDER}")
+            latest.where(recent).write.mode("overwrite").parquet(f"{state}/{batch_id % 2}")
+            totals = without_resends(trades, runs, limit).groupBy(F.to_date("created_time").alias("trade_date"), "broker_code")
+            totals = totals.agg(F.count("*").alias("trades"), F.sum("buy").alias("bought"), F.sum("sell").alias("sold"))
+            update_log_writer(path)(totals, batch_id)
+        finally:
+            trades.unpersist()
+
+    return write
+
+
+def read_turnover(spark: SparkSession, path: str) -> DataFrame:
+    """Trades and amounts of each day and broker, added up over all batches."""
+    sums = [F.sum(name).alias(name) for name in ("trades", "bought", "sold")]
+    totals = spark.read.schema(TURNOVER_SCHEMA + ", batch_id bigint").parquet(path).groupBy("trade_date", "broker_code").agg(*sums)
+    return totals.withColumn("net", F.col("bought") - F.col("sold"))
+
+
+def run_turnover(messages: DataFrame, path: str, checkpoint: str, limit: str = RESEND_LIMIT) -> DataFrame:
+    """Process every available message; returns the trades and amounts of each day and broker so far."""
+    spark = messages.sparkSession
+    init_update_log(spark, path, TURNOVER_SCHEMA)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(turnover_writer(path, f"{checkpoint}/last_sent", limit))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return read_turnover(spark, path)
