@@ -58,7 +58,7 @@ def churn_scores(events: DataFrame, days: int = DAYS, as_of: dt.datetime | None
     score = 1 / (1 + F.col("orders"))
     if before.select("label").distinct().count() == 2:
         vectors = VectorAssembler(inputCols=HABITS, outputCol="features")
-        model = LogisticRegression(regParam=1e-3, maxIter=100).fit(vectors.transform(before))
+        model = LogisticRegression(regParam=0.1, maxIter=100).fit(vectors.transform(before))
         now = model.transform(vectors.transform(now))
         score = F.round(vector_to_array("probability")[1], 9)
     return now.select("anonymous_id", score.alias("churn_score"), "churned")
