@@ -87,8 +87,14 @@ def test_counted_tokens_match_the_library(docs, texts):
         assert (row.n_bytes, row.n_tokens) == (len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False).ids))
 
 
-def test_byte_bpe_round_trip(docs, texts):
+def test_byte_bpe_round_trip(spark, docs, texts):
     tiktoken = pytest.importorskip("tiktoken")
+    chosen = random.Random(8)
+    # Words at the bound up to which they are folded, and far beyond it, made up for the test.
+    long = {100 + n: "".join(chosen.choices("etaoinshrdluäé", k=n)) for n in (200, 255, 256, 257, 5000, 100_000)}
+    long |= {90_000: "a" * 100_000, 90_001: "the" * 85 + " " + "=" * 300}
+    rows = spark.createDataFrame(list(long.items()), "doc_id long, text string")
+    docs, texts = docs.select("doc_id", "text").union(rows), texts | long
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
