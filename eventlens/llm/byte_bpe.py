@@ -107,8 +107,13 @@ def merge_ranked(word: Column, offsets: Column, slots: Column) -> Column:
         return _let(F.array_min(state), merge)
 
     start = F.transform(word, lambda one, at: entry(one.cast("long"), F.get(word, at + 1), F.shiftleft(at.cast("long"), ID_BITS)))
-    merged = F.aggregate(F.slice(word, 2, F.size(word)), start, step)
-    return F.transform(merged, lambda packed: token(packed).cast("int"))
+
+    def folded(state: Column) -> Column:
+        done = F.shiftright(F.array_min(state), ID_BITS + PLACE_BITS) == NO_RANK
+        steps = F.slice(word, 1, F.when(done, 0).otherwise(F.size(word) - 1))
+        return F.transform(F.aggregate(steps, state, step), lambda packed: token(packed).cast("int"))
+
+    return _let(start, folded)
 
 
 def merge_long(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
