@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.pretokens import split_words
-from eventlens.llm.word_tokens import SLICE_BYTES, text_slices, tokenizer_file
+from eventlens.llm.word_tokens import SLICE_BYTES, give_back_memory, text_slices, tokenizer_file
 from eventlens.session import read_table
 
 #: Bits of a token id; a state entry holds the rank of a pair, a place in the word and an id.
@@ -178,12 +178,15 @@ def word_blocks(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -
                 ends.append(first[1:] + ends[-1][-1])
                 words.append(found)
             coded = pa.concat_arrays(words).dictionary_encode()
+            del words, found, some
             distinct = first_ids(coded.dictionary.cast(pa.large_binary()), ranks, pieces)
             ids = batch.column(0).slice(start, len(texts))
             ends = pa.array(np.concatenate(ends[1:]), pa.int32())
             columns = [ids, ends, coded.indices, distinct]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column) for column in columns]
             yield pa.RecordBatch.from_arrays(lists, ["doc_id", "ends", "places", "words"])
+            del coded, distinct, columns, lists
+            give_back_memory()
 
 
 def encode_and_decode(
@@ -222,6 +225,8 @@ def encode_and_decode(
                     texts.append(hashlib.sha256(b"".join([words[i] for i in at])).hexdigest())
                 columns = [doc_ids, pa.array(counts, pa.int64()), pa.array(sums, pa.string()), pa.array(texts, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                del flat, known, ids, words, raw
+                give_back_memory()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return word_blocks(batches, known_ranks.value)
