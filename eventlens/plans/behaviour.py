@@ -18,7 +18,7 @@ from eventlens.plans.customers import (
     parsed_bags,
     read_events,
 )
-from eventlens.session import cut_lineage, shared_path
+from eventlens.session import cut_lineage, shared_path, table_pattern
 
 VIEW_EVENT = "page_view"
 GAP = "30 minutes"
@@ -186,7 +186,7 @@ def streamed_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits from the event log read as a stream."""
     root = shared_path(spark, "streams", "visits", unique=True)
     schema = read_events(spark, data_dir).schema
-    events = spark.readStream.schema(schema).option("pathGlobFilter", "raw_events.parquet").parquet(data_dir)
+    events = spark.readStream.schema(schema).parquet(table_pattern(data_dir, "raw_events"))
     return run_visits(events, f"{root}/table", f"{root}/checkpoint")
 
 

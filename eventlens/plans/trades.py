@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.session import read_table, shared_path
+from eventlens.session import read_table, shared_path, table_pattern
 from eventlens.streaming.trades import decode_trades, read_topic_files, run_archive, run_turnover, run_window_table, run_window_totals
 
 
@@ -14,7 +14,7 @@ def decode_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_totals(spark: SparkSession, data_dir: str, name: str, run=run_window_totals) -> DataFrame:
     root = shared_path(spark, "streams", name, unique=True)
-    messages = read_topic_files(spark, data_dir, file_glob="trade_ticks.parquet")
+    messages = read_topic_files(spark, table_pattern(data_dir, "trade_ticks"))
     return run(messages, f"{root}/table", f"{root}/checkpoint")
 
 
@@ -31,7 +31,7 @@ def trade_windows_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the topic into an archive of usable trades by date, next to a quarantine of other messages; returns the archive."""
     root = shared_path(spark, "streams", "archive_trades", unique=True)
-    messages = read_topic_files(spark, data_dir, file_glob="trade_ticks.parquet")
+    messages = read_topic_files(spark, table_pattern(data_dir, "trade_ticks"))
     return run_archive(messages, f"{root}/archive", f"{root}/quarantine", f"{root}/checkpoint")
 
 

@@ -6,7 +6,8 @@ from collections import defaultdict
 
 import pytest
 
-from eventlens.plans import behaviour
+from eventlens.plans import behaviour, trades
+from eventlens.session import read_table
 from tests.oracle import assert_same, rows_of
 
 SCHEMA = (
@@ -92,3 +93,20 @@ def test_months_without_anyone_have_rows(spark):
     got = behaviour.customer_retention(spark.createDataFrame(rows, SCHEMA)).orderBy("months_since").collect()
     assert [r.active for r in got] == [2, 0, 1]
     assert behaviour.customer_retention(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_streams_read_tables_of_one_file_and_of_many(spark, made_up, tmp_path):
+    events = spark.createDataFrame(made_up, SCHEMA)
+    want = sorted(rows_of(behaviour.customer_visits(events))[1])
+    events.repartition(3).write.parquet(f"{tmp_path}/many/raw_events.parquet")
+    events.coalesce(1).write.parquet(f"{tmp_path}/parts")
+    (tmp_path / "one").mkdir()
+    next((tmp_path / "parts").glob("*.parquet")).rename(tmp_path / "one" / "raw_events.parquet")
+    for folder in ("one", "many"):
+        assert sorted(rows_of(behaviour.streamed_visits_job(spark, f"{tmp_path}/{folder}"))[1]) == want
+
+
+def test_trade_streams_read_a_folder_of_files(spark, odd, tmp_path):
+    read_table(spark, odd, "trade_ticks").repartition(3).write.parquet(f"{tmp_path}/trade_ticks.parquet")
+    want = sorted(rows_of(trades.trade_window_totals_job(spark, odd))[1])
+    assert want and sorted(rows_of(trades.trade_window_totals_job(spark, str(tmp_path)))[1]) == want
