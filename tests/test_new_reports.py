@@ -1,8 +1,12 @@
 """Recommendations, archived trades, response times, daily cases and taxi zones."""
 
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 
+import duckdb
+import pytest
+
 from eventlens.plans import community, recommendations, trades, trips, web
 from eventlens.plans.trips import TRIPS_SCHEMA
 from eventlens.streaming.trades import TICKS_SCHEMA, archive_writer, read_archive, read_quarantine, run_archive
@@ -15,6 +19,21 @@ def test_recommendations(spark, odd, sf001, monkeypatch):
     assert_same(recommendations.playlist_recommendations_job(spark, odd), odd, recommendations.PLAYLIST_RECOMMENDATIONS_SQL)
 
 
+@pytest.mark.parametrize(("heard", "similar", "step"), [(40, 10**6, 10**6), (10**6, 50, 7), (100, 300, 200)])
+def test_recommendations_by_blocks(spark, monkeypatch, heard, similar, step):
+    # Made-up listeners, few of whom share a playlist, so that many candidates have no score.
+    chosen = random.Random(1)
+    rows = [(user, 10 * (user % 6) + chosen.randrange(14)) for user in range(60) for _ in range(5)] + [(None, 3), (None, 4)]
+    for name, value in (("HEARD_ROWS", heard), ("SIMILAR_ROWS", similar), ("STEP", step)):
+        monkeypatch.setattr(recommendations, name, value)
+    got = recommendations.playlist_recommendations(spark.createDataFrame(rows, "user_id long, playlist_id long"), k=3)
+    con = duckdb.connect()
+    con.execute("CREATE TABLE listens (user_id BIGINT, playlist_id BIGINT)")
+    con.executemany("INSERT INTO listens VALUES (?, ?)", rows)
+    want = con.sql(recommendations.PLAYLIST_RECOMMENDATIONS_SQL.replace("rank <= 10", "rank <= 3")).fetchall()
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+
+
 def test_response_times(spark, odd, sf001):
     for folder in (odd, sf001):
         assert_same(community.question_response_job(spark, folder), folder, community.QUESTION_RESPONSE_SQL)
