@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.word_tokens import text_slices
-from eventlens.session import read_table
+from eventlens.session import cut_lineage, read_table
 
 WINDOW = 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_lower", "n_marks"]
 SYMBOLS, MARKS = b"#*$%&|<>", b"!?.,;:"
 TYPICAL = 200
+#: Trees of a forest, their greatest depth, and the examples that each gets at least.
+TREES, DEPTH, TREE_ROWS = 100, 8, 256
 
 
 def _codes(values: np.ndarray | pa.Array) -> np.ndarray:
@@ -79,10 +80,8 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     return dict(zip(COUNTS, [*counts, _per_text(repeated, ends), n_lines, upper, lower, marks]))
 
 
-def statistics(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", forest: IsolationForest | None = None
-) -> DataFrame:
-    """`doc_id`, `text_statistics` and `oddness` (by the forest, else 0) of whole texts, one row per input row.
+def statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`doc_id` and `text_statistics` of whole texts, one row per input row.
 
     A NULL text has no words.
     """
@@ -91,13 +90,12 @@ def statistics(
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
                 counts = text_statistics(texts)
-                odd = forest.score(rule_features(counts)) if forest else np.zeros(len(texts))
-                columns = [pa.array(counts[name], pa.int64()) for name in COUNTS] + [pa.array(odd, pa.float64())]
+                columns = [pa.array(counts[name], pa.int64()) for name in COUNTS]
                 ids = batch.column(0).slice(start, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", *COUNTS, "oddness"])
+                yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", *COUNTS])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(counted, ", ".join(["doc_id long", *(f"{name} long" for name in COUNTS), "oddness double"]))
+    return rows.mapInArrow(counted, ", ".join(["doc_id long", *(f"{name} long" for name in COUNTS)]))
 
 
 def rule_features(counts: dict[str, np.ndarray]) -> np.ndarray:
@@ -117,65 +115,111 @@ def rule_features(counts: dict[str, np.ndarray]) -> np.ndarray:
     return np.stack(columns, 1)
 
 
+def batch_features(batch: pa.RecordBatch) -> np.ndarray:
+    return rule_features({name: batch.column(name).to_numpy() for name in COUNTS})
+
+
+def usual_path(rows: np.ndarray | float) -> np.ndarray:
+    """Mean path length of an unsuccessful search in a binary tree of so many rows."""
+    n = np.maximum(rows, 2.0)
+    return np.where(n > 2, 2 * (np.log(np.maximum(n - 1, 1)) + 0.5772156649) - 2 * (n - 1) / n, np.clip(np.asarray(rows) - 1.0, 0, 1))
+
+
 class IsolationForest:
-    """Random splits isolate odd rows early: a short mean path makes a high score (0 to 1)."""
-
-    def __init__(self, rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7):
-        random = np.random.default_rng(seed)
-        sample = min(sample, len(rows))
-        depth = max(1, int(np.ceil(np.log2(max(sample, 2)))))
-        self.usual = self._path(np.array([sample]))[0] or 1.0
-        self.trees = [self._grow(rows[random.choice(len(rows), sample, False)], depth, random) for _ in range(trees)]
-
-    @staticmethod
-    def _path(rows: np.ndarray) -> np.ndarray:
-        """Mean path length of an unsuccessful search in a binary tree of so many rows."""
-        n = np.maximum(rows, 2).astype(float)
-        return np.where(rows > 1, 2 * (np.log(n - 1) + 0.5772156649 * (rows > 2)) - 2 * (n - 1) / n, 0.0)
-
-    def _grow(self, rows: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
-        feature, cut, left, path = [], [], [], []
-
-        def add() -> int:
-            for column in (feature, cut, left, path):
-                column.append(0)
-            return len(feature) - 1
-
-        waiting = [(add(), rows, 0)]
-        while waiting:
-            node, rows, level = waiting.pop()
-            low, high = rows.min(0), rows.max(0)
-            open_features = np.flatnonzero(high > low)
-            if level == depth or not len(open_features):
-                left[node], path[node] = node, level + self._path(np.array([len(rows)]))[0]
-                continue
-            at = random.choice(open_features)
-            feature[node], cut[node] = at, min(random.uniform(low[at], high[at]), np.nextafter(high[at], low[at]))
-            left[node], right = add(), add()
-            below = rows[:, at] <= cut[node]
-            waiting += [(left[node], rows[below], level + 1), (right, rows[~below], level + 1)]
-        return np.array(feature), np.array(cut, float), np.array(left), np.array(path, float), np.array(depth)
+    """Random splits isolate odd rows early: a short mean path makes a high score (0 to 1).
+
+    All trees share one list of nodes; the first `TREES` are the roots.  An
+    inner node has its left child at `left` and its right one behind it.
+    """
+
+    def __init__(self) -> None:
+        self.feature, self.left = np.zeros(TREES, np.int64), np.full(TREES, -1)
+        self.cut, self.path, self.usual = np.zeros(TREES), np.zeros(TREES), 1.0
+
+    def walk(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The leaves that rows reach from their nodes (one row of nodes for each of `rows`)."""
+        at = np.arange(len(rows))[:, None]
+        for _ in range(DEPTH):
+            left = self.left[nodes]
+            nodes = np.where(left >= 0, left + (rows[at, self.feature[nodes]] > self.cut[nodes]), nodes)
+        return nodes
+
+    def split(self, node: int, feature: int, cut: float) -> None:
+        self.feature[node], self.cut[node], self.left[node] = feature, cut, len(self.left)
+        self.feature, self.left = np.append(self.feature, [0, 0]), np.append(self.left, [-1, -1])
+        self.cut, self.path = np.append(self.cut, [0.0, 0.0]), np.append(self.path, [0.0, 0.0])
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        total, index = np.zeros(len(rows)), np.arange(len(rows))
-        for feature, cut, left, path, depth in self.trees:
-            node = np.zeros(len(rows), np.intp)
-            for _ in range(int(depth)):
-                below = rows[index, feature[node]] <= cut[node]
-                inner = left[node] != node
-                node = np.where(inner, left[node] + ~below, node)
-            total += path[node]
-        return 2.0 ** (-total / len(self.trees) / self.usual)
-
-
-def calibrated_threshold(scores: np.ndarray, good: np.ndarray, most_lost: float) -> float:
-    """The score above which a row is odd: best balanced accuracy, losing at most `most_lost` of the good rows."""
-    if not good.any() or good.all():
+        total = np.zeros(len(rows))
+        for start in range(0, len(rows), 1000):
+            part = rows[start : start + 1000]
+            total[start : start + 1000] = self.path[self.walk(part, np.tile(np.arange(TREES), (len(part), 1)))].sum(1)
+        return np.round(2.0 ** (-total / TREES / self.usual), 4)
+
+
+def grow_forest(examples: DataFrame, good: int, bad: int, seed: int = 7) -> IsolationForest:
+    """A forest grown level by level from all `examples` (`place`, `good` and `COUNTS`).
+
+    The examples are dealt out among the trees by `place`; few of them go to
+    several trees, so that each has enough.  All bad ones together weigh as
+    much as one to 50 good ones, as texts that are common aren't odd.
+    """
+    forest, random = IsolationForest(), np.random.default_rng(seed)
+    copies = min(TREES, -(-TREES * TREE_ROWS // (good + bad)))
+    weight = min(1.0, (1 + good // 50) / max(bad, 1))
+    forest.usual = float(usual_path((good + weight * bad) * copies / TREES)) or 1.0
+    n_features = rule_features({name: np.zeros(1) for name in COUNTS}).shape[1]
+    lows, highs = [f"low{i}" for i in range(n_features)], [f"high{i}" for i in range(n_features)]
+    first = 0  # nodes from here on are new
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(forest.left) - first
+        rows_of = np.zeros((2, size), np.int64)
+        low, high = np.full((size, n_features), np.inf), np.full((size, n_features), -np.inf)
+        for batch in batches:
+            rows = batch_features(batch)
+            trees = (batch.column("place").to_numpy()[:, None] + np.arange(copies)) % TREES
+            nodes = forest.walk(rows, trees) - first
+            at, copy = np.nonzero(nodes >= 0)
+            nodes = nodes[at, copy]
+            np.add.at(rows_of, (batch.column("good").to_numpy(zero_copy_only=False)[at].astype(int), nodes), 1)
+            np.minimum.at(low, nodes, rows[at])
+            np.maximum.at(high, nodes, rows[at])
+        seen = np.flatnonzero(rows_of.sum(0))
+        columns = [seen + first, *rows_of[:, seen], *low[seen].T, *high[seen].T]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["node", "bad", "good", *lows, *highs])
+
+    schema = ", ".join(["node long, bad long, good long", *(f"{name} double" for name in lows + highs)])
+    totals = [F.sum("bad").alias("bad"), F.sum("good").alias("good"), *(F.min(c).alias(c) for c in lows), *(F.max(c).alias(c) for c in highs)]
+    for level in range(DEPTH + 1):
+        nodes = examples.mapInArrow(spans, schema).groupBy("node").agg(*totals).orderBy("node").collect()
+        first = len(forest.left)
+        for row in nodes:
+            low, high = np.array([row[c] for c in lows]), np.array([row[c] for c in highs])
+            open_features = np.flatnonzero(high > low)
+            if level < DEPTH and len(open_features):
+                at = random.choice(open_features)
+                forest.split(row.node, at, min(random.uniform(low[at], high[at]), np.nextafter(high[at], low[at])))
+            else:
+                forest.path[row.node] = level + usual_path(row.good + weight * row.bad)
+        if len(forest.left) == first:
+            break
+    return forest
+
+
+def calibrated_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, most_lost: float) -> float:
+    """The score above which a row is odd, from the numbers of good and bad rows of each score in ascending order.
+
+    It has the best balanced accuracy of those that lose at most `most_lost` of the good rows.
+    """
+    if not good.sum() or not bad.sum():
         return np.inf
-    cuts = np.unique(scores)
-    lost = 1 - np.searchsorted(np.sort(scores[good]), cuts, side="right") / good.sum()
-    caught = 1 - np.searchsorted(np.sort(scores[~good]), cuts, side="right") / (~good).sum()
-    return float(cuts[np.argmax(np.where(lost <= most_lost, caught - lost, -1.0))])
+    lost, caught = 1 - np.cumsum(good) / good.sum(), 1 - np.cumsum(bad) / bad.sum()
+    return float(scores[np.argmax(np.where(lost <= most_lost, caught - lost, -1.0))])
+
+
+def failed_rules() -> Column:
+    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
 def judge_texts(
@@ -183,43 +227,49 @@ def judge_texts(
     labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    most_labelled: int = 20_000,
     most_lost: float = 0.002,
     examples: DataFrame | None = None,
 ) -> DataFrame:
     """Keep or reject each document by fixed rules and by an isolation forest over its statistics.
 
     Fixed rules reject texts of fewer than 20 words and those with more than
-    30 % repeated words.  The forest is fitted on at most `most_labelled`
-    labelled documents (`doc_id`, `quality`), chosen by a hash of their ids,
-    with one bad text to 50 good ones, as texts that are common aren't odd;
-    its threshold is the best one on their labels that loses at most
-    `most_lost` of the good ones.  Without labels of both kinds only the fixed
-    rules judge.  The labelled texts are taken from `examples` (`doc_id`,
-    `text`), by default from `docs`; where `docs` has been filtered before, its
-    own labelled rows lack the bad texts that the threshold needs.
+    30 % repeated words.  The forest is grown from all labelled documents
+    (`doc_id`, `quality`) that pass them; its threshold is the best one on all
+    their labels that loses at most `most_lost` of the good ones.  Without
+    labels of both kinds only the fixed rules judge.  The labelled texts are
+    taken from `examples` (`doc_id`, `text`), by default from `docs`; where
+    `docs` has been filtered before, its own labelled rows lack the bad texts
+    that the threshold needs.
 
     Returns one row per input row: id, the first five `COUNTS`, `base_failed`,
     `oddness` (the forest's score) and `kept`.
     """
-    labels = labels.select(F.col("doc_id").alias("_id"), "quality").where("quality IS NOT NULL")
-    labels = labels.orderBy(F.xxhash64("_id"), "_id").limit(most_labelled)
-    if examples is None:
-        examples = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    known = examples.join(F.broadcast(labels), F.col("doc_id") == F.col("_id"), "left_semi")
-    sample = statistics(known).join(F.broadcast(labels), F.col("doc_id") == F.col("_id")).toPandas()
-    base = (sample.n_words < 20) | (100 * sample.n_repeat_words > 30 * sample.n_words)
-    sample = sample[~base]
-    sample = sample.iloc[np.argsort(pd.util.hash_array(sample.doc_id.to_numpy()), kind="stable")]
-    features = rule_features({name: sample[name].to_numpy() for name in COUNTS})
-    good = sample.quality.to_numpy() == 1
-    few = np.flatnonzero(~good)[: 1 + good.sum() // 50]
-    forest = IsolationForest(features[np.concatenate([np.flatnonzero(good), few])]) if len(features) else None
-    limit = calibrated_threshold(forest.score(features), good, most_lost) if forest else np.inf
-
-    rows = statistics(docs, id_col, text_col, forest).select("doc_id", *COUNTS[:5], "oddness")
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    rows = rows.withColumn("base_failed", failed)
+    failed = failed_rules()
+    labels = labels.where("quality IS NOT NULL").select(F.col("doc_id").alias("_id"), (F.col("quality") == 1).alias("good"))
+    rows = cut_lineage(statistics(docs, id_col, text_col), "text-statistics")
+    known = rows
+    if examples is not None:
+        known = statistics(examples.join(labels, F.col("doc_id") == F.col("_id"), "left_semi"))
+    known = known.where(~failed).join(labels, F.col("doc_id") == F.col("_id"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(TREES)).alias("place")
+    known = cut_lineage(known.select(place, "good", *COUNTS), "labelled-statistics")
+    good, bad = known.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    forest = grow_forest(known, good, bad) if good + bad else None
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odd = forest.score(batch_features(batch)) if forest else np.zeros(batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(odd, pa.float64())], [*batch.schema.names, "oddness"])
+
+    def with_oddness(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(scored, ", ".join([*(f"{name} {kind}" for name, kind in rows.dtypes), "oddness double"]))
+
+    limit = np.inf
+    if good and bad:
+        counts = with_oddness(known).groupBy("oddness").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+        counts = counts.orderBy("oddness").toPandas()
+        limit = calibrated_threshold(*(counts[c].to_numpy() for c in ("oddness", "good", "bad")), most_lost)
+    rows = with_oddness(rows).select("doc_id", *COUNTS[:5], "oddness").withColumn("base_failed", failed)
     return rows.withColumn("kept", ~F.col("base_failed") & (F.col("oddness") <= limit)).withColumnRenamed("doc_id", id_col)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from eventlens.llm import quality
+from eventlens.llm import quality, text_rules
 from eventlens.llm.boilerplate import remove_shared_lines
 from eventlens.llm.byte_bpe import encode_and_decode, read_ranks
 from eventlens.llm.fingerprints import contained_share, text_fingerprint
@@ -182,6 +182,23 @@ def test_classifiers_judge_unseen_texts(spark):
     assert score_quality(docs, empty).where("accepted").count() == judge_texts(docs, empty).where("kept").count() == 400
 
 
+def test_rules_learn_from_all_labels(spark, monkeypatch):
+    docs, labels, _ = labelled(spark)
+    # Made-up rows that fill the table of labels beyond any small share of it.
+    more = spark.range(10_000, 40_000).select(F.col("id").alias("doc_id"), F.concat(F.repeat(F.lit("few words of text "), 6), "id").alias("text"))
+    grow, seen = text_rules.grow_forest, []
+
+    def grown(examples, good, bad):
+        seen.append((examples.count(), good + bad))
+        return grow(examples, good, bad)
+
+    monkeypatch.setattr(text_rules, "grow_forest", grown)
+    monkeypatch.setattr(text_rules, "failed_rules", lambda: F.lit(False))
+    more_labels = more.select("doc_id", F.lit(1).cast(dict(labels.dtypes)["quality"]).alias("quality"))
+    judge_texts(docs.select("doc_id", "text").union(more), labels.select("doc_id", "quality").union(more_labels))
+    assert seen == [(30_000 + labels.count(),) * 2]
+
+
 def test_rules_learn_from_documents_dropped_before(spark, tmp_path):
     docs, labels, unseen = labelled(spark)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
