@@ -247,9 +247,8 @@ def judge_texts(
     failed = failed_rules()
     labels = labels.where("quality IS NOT NULL").select(F.col("doc_id").alias("_id"), (F.col("quality") == 1).alias("good"))
     rows = cut_lineage(statistics(docs, id_col, text_col), "text-statistics")
-    known = rows
-    if examples is not None:
-        known = statistics(examples.join(labels, F.col("doc_id") == F.col("_id"), "left_semi"))
+    # Labels are joined to the short rows of statistics, as a join with the texts would shuffle all of them.
+    known = rows if examples is None else statistics(examples)
     known = known.where(~failed).join(labels, F.col("doc_id") == F.col("_id"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(TREES)).alias("place")
     known = cut_lineage(known.select(place, "good", *COUNTS), "labelled-statistics")

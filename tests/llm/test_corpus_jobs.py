@@ -208,6 +208,20 @@ def test_rules_learn_from_documents_dropped_before(spark, tmp_path):
     assert sum((i in kept) == good for i, good in unseen.items()) >= 0.95 * len(unseen)
 
 
+def test_labels_are_not_joined_to_texts(spark, monkeypatch):
+    docs, labels, _ = labelled(spark)
+    cut, plans = text_rules.cut_lineage, {}
+
+    def recorded(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return cut(df, name)
+
+    monkeypatch.setattr(text_rules, "cut_lineage", recorded)
+    judge_texts(docs, labels, examples=docs)
+    joined, texts = plans["labelled-statistics"].split("MapInArrow", 1)
+    assert "Join" in joined and "LeftSemi" not in texts
+
+
 def test_all_unlabelled_documents_teach(spark, monkeypatch):
     docs, labels, unseen = labelled(spark)
     more = spark.range(1000, 8000).select(F.col("id").alias("doc_id"), F.concat(F.lit("rows of text "), "id").alias("text"))
