op12_secret_scan: search each text for secrets once

Symptom: finding secrets took far more CPU time than one search of the texts needs, most of it before the first result row.
Evidence: profiling showed regular expressions as the main cost. The limits for random strings read all documents twice, the result searched them again, and each search ran the same pattern up to four times.
Fix: one pass finds and tests all candidates and stores only their places and test values, never the texts; the limits and the result are worked out from that small table. A text is split around its matches only if one of them is long enough to count.
Effect: at 0.6 GB of input CPU 1420 -> 575 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 0.65 GB, longest task 47 -> 44 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11650 -> 4233 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 6.46 GB, longest task 114 -> 100 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 395 -> 266 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.18 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.session import read_table
+from eventlens.session import cut_lineage, read_table
 
 #: Written forms: pattern, the group whose length counts, and the least length.
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -54,18 +54,14 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def found_spans(text: Column, pattern: str, group: int = 0) -> Column:
+def found_spans(text: Column, pattern: str, group: int = 0, useful: Callable[[Column], Column] = lambda match: F.lit(True)) -> Column:
     """All matches from left to right: `start`, `end` (in code points), `group` (the matched group) and `before` (the text since the last).
 
     Splitting at the pattern gives the texts between its matches, whose
-    lengths place them.  Places are summed in stretches of FOLD matches, so
-    that many matches in one text are not copied once for each.
+    lengths place them.  Most texts have no match that is `useful`; they get
+    no spans and are not split.  Places are summed in stretches of FOLD
+    matches, so that many matches in one text are not copied once for each.
     """
-    matches = F.arrays_zip(
-        F.split(text, pattern, -1).alias("before"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("group"),
-    )
     kind = "array<struct<start:int,end:int,group:string,before:string>>"
 
     def placed(state: Column, match: Column) -> Column:
@@ -87,8 +83,13 @@ def found_spans(text: Column, pattern: str, group: int = 0) -> Column:
         starts = F.sequence(F.lit(1), F.size(found), F.lit(FOLD))
         return F.aggregate(starts, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans")), stretch(found))["spans"]
 
-    all_matches = _let(F.filter(matches, lambda match: match["match"].isNotNull()), folded)
-    return F.when(text.rlike(pattern), all_matches).otherwise(F.array().cast(kind))
+    def spans(matches: Column) -> Column:
+        groups = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
+        found = F.arrays_zip(F.split(text, pattern, -1).alias("before"), matches.alias("match"), groups.alias("group"))
+        placed_matches = _let(F.filter(found, lambda match: match["match"].isNotNull()), folded)
+        return F.when(F.exists(matches, useful), placed_matches).otherwise(F.array().cast(kind))
+
+    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
 
 
 def encoding_of(run: Column) -> Column:
@@ -127,40 +128,45 @@ def unlikeness(run: Column, encoding: Column) -> Column:
 
 
 def tested_runs(text: Column) -> Column:
-    """Runs that may be encoded random bytes: `start`, `end`, `encoding`, `length` (its class), `value` of the tests and the ordinary text `before`."""
+    """Runs that may be encoded random bytes: `start`, `end`, `encoding`, `length` (its class), `value` of the tests and `ordinary`.
+
+    `ordinary` holds `encoding` and `value` of pieces of the text before the
+    run, each as long as the run.
+    """
+
+    def tested(run: Column, *more: Column) -> Column:
+        return _let(encoding_of(run), lambda encoding: F.struct(*more, encoding.alias("encoding"), unlikeness(run, encoding).alias("value")))
+
+    def ordinary(before: Column, size: Column) -> Column:
+        tail = F.regexp_replace(F.right(before, F.lit(3 * COMPARED) * size), "[^A-Za-z0-9]", "")
+        pieces = _let(tail, lambda tail: F.transform(F.sequence(F.lit(0), F.lit(COMPARED - 1)), lambda i: F.substring(tail, i * size + 1, size)))
+        return F.transform(F.filter(pieces, lambda piece: F.char_length(piece) == size), lambda piece: tested(piece))
 
-    def tested(span: Column) -> Column:
-        return _let(encoding_of(span["group"]), lambda encoding: F.struct(
-            span["start"].alias("start"), span["end"].alias("end"), encoding.alias("encoding"),
-            length_class(span["end"] - span["start"]).alias("length"), unlikeness(span["group"], encoding).alias("value"),
-            span["before"].alias("before"),
-        ))
+    def compared(span: Column) -> Column:
+        size = span["end"] - span["start"]
+        places = span["start"].alias("start"), span["end"].alias("end"), length_class(size).alias("length")
+        return tested(span["group"], *places, ordinary(span["before"], size).alias("ordinary"))
 
-    def bits(span: Column) -> Column:
-        return F.char_length(span["group"]) * _by_encoding(encoding_of(span["group"]), lambda symbols: math.log2(len(symbols)))
+    def enough(run: Column) -> Column:
+        return F.char_length(run) * _by_encoding(encoding_of(run), lambda symbols: math.log2(len(symbols))) >= LEAST_BITS
 
-    return F.transform(F.filter(found_spans(text, RUN), lambda span: bits(span) >= LEAST_BITS), tested)
+    return F.transform(F.filter(found_spans(text, RUN, useful=enough), lambda span: enough(span["group"])), compared)
 
 
 def length_class(length: Column) -> Column:
     return F.floor(F.least(length, F.lit(LONGEST)) / LENGTH_STEP).cast("int")
 
 
-def random_limits(texts: DataFrame) -> dict[tuple[str, int], int]:
+def random_limits(found: DataFrame) -> dict[tuple[str, int], int]:
     """For each encoding and class of lengths, the test value up to which runs count as random.
 
-    Pieces of the ordinary text before each run, as long as the run, go
-    through the same tests.  A limit is the highest at which they pass at most
-    FALSE_SHARE times as often as the runs do; without one, no run of that
-    kind counts.  Only counts by test value are gathered: encodings times
-    lengths times MOST rows.
+    ``found`` holds the `runs` of all texts (`tested_runs`).  A limit is the
+    highest at which the ordinary pieces pass at most FALSE_SHARE times as
+    often as the runs do; without one, no run of that kind counts.  Only
+    counts by test value are gathered: encodings times lengths times MOST rows.
     """
-    runs = texts.select(F.explode(tested_runs(F.col("text"))).alias("run")).select("run.*", (F.col("run.end") - F.col("run.start")).alias("size"))
-    tail = F.regexp_replace(F.right("before", F.lit(3 * COMPARED) * F.col("size")), "[^A-Za-z0-9]", "")
-    pieces = F.transform(F.sequence(F.lit(0), F.lit(COMPARED - 1)), lambda i: F.substring(tail, i * F.col("size") + 1, F.col("size")))
-    pieces = runs.select("size", "length", F.explode(pieces).alias("piece")).where(F.char_length("piece") == F.col("size"))
-    pieces = pieces.withColumn("encoding", encoding_of(F.col("piece")))
-    pieces = pieces.select("encoding", "length", unlikeness(F.col("piece"), F.col("encoding")).alias("value"), F.lit(1).alias("ordinary"))
+    runs = found.select(F.explode("runs").alias("run")).select("run.*")
+    pieces = runs.select("length", F.explode("ordinary").alias("piece")).select("piece.encoding", "length", "piece.value", F.lit(1).alias("ordinary"))
     both = runs.select("encoding", "length", "value", F.lit(0).alias("ordinary")).unionByName(pieces).where(F.col("value") <= MOST)
     counts = both.groupBy("encoding", "length", F.ceil("value").cast("int").alias("value")).agg(
         F.sum("ordinary").alias("ordinary"), F.sum(1 - F.col("ordinary")).alias("runs")
@@ -182,15 +188,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     and `hex` (24 or more lower-case hex digits).  `random` spans are runs of
     letters and digits that pass tests of randomness for their encoding, with
     limits by which ordinary text of the same length hardly passes
-    (`random_limits`, over all texts of `docs`).
+    (`random_limits`, over all texts of `docs`).  Texts are searched once: what
+    was found is stored, without the texts, until the limits are known.
 
     Returns one row per input row: id and `spans`, an array of `start`, `end`
     (code points, the end exclusive) and `kind`, by start and then in the
     order above.  Spans may overlap.  A NULL or empty text has none, and equal
     texts have the same; no rows give no rows.
     """
-    texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    limits = random_limits(texts)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def spans(found: Column, kind: str) -> Column:
         return F.transform(found, lambda x: F.struct(x["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), x["end"].alias("end")))
@@ -198,20 +204,21 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def written(pattern: str, group: int, least: int) -> Column:
         return F.filter(found_spans(F.col("text"), pattern, group), lambda x: F.char_length(x["group"]) >= least)
 
-    parts = [spans(written(*form), kind) for kind, form in FORMS.items()]
-    if limits:
+    forms = F.concat(*(spans(written(*form), kind) for kind, form in FORMS.items()))
+    found = cut_lineage(texts.select("id", forms.alias("written"), tested_runs(F.col("text")).alias("runs")), "secrets")
+    parts = [F.col("written")]
+    if limits := random_limits(found):
         keys = [F.lit(x) for (encoding, length), limit in limits.items() for x in (f"{encoding} {length}", float(limit))]
         limit_of = F.create_map(*keys)
         random = F.filter(
-            tested_runs(F.col("text")),
-            lambda x: x["value"] <= F.coalesce(F.element_at(limit_of, F.concat_ws(" ", x["encoding"], x["length"])), F.lit(-1.0)),
+            "runs", lambda x: x["value"] <= F.coalesce(F.element_at(limit_of, F.concat_ws(" ", x["encoding"], x["length"])), F.lit(-1.0))
         )
         parts.append(spans(random, "random"))
     names = F.array(*map(F.lit, KINDS))
     ordered = F.transform(
         F.array_sort(F.concat(*parts)), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.get(names, x["kind"]).alias("kind"))
     )
-    return texts.select(F.col(id_col), ordered.alias("spans"))
+    return found.select(F.col("id").alias(id_col), ordered.alias("spans"))
 
 
 def span_list(spans: Column) -> Column:

@@ -99,6 +99,15 @@ def test_secrets(spark):
     assert found_keys >= 27
 
 
+def test_texts_are_searched_once_for_secrets(spark):
+    key, word = made_up_key("0123456789abcdef", 40, 1), "anordinarywordwithoutblanks"
+    texts = [(None, f"é{word} {key}, {word}"), (7, "short words only"), (7, "short words only"), (None, None)]
+    found = secrets.find_secrets(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert "regexp_extract_all" not in found._jdf.queryExecution().executedPlan().toString()
+    got = [(r.doc_id, [s.start for s in r.spans if s.kind == "hex"]) for r in found.collect()]
+    assert sorted(got, key=str) == [(7, []), (7, []), (None, [29]), (None, [])]
+
+
 def test_no_texts_hold_no_secrets(spark):
     assert secrets.find_secrets(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
